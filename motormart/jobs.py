@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motormart.plans import build as B
 from motormart.plans import checks as Q
 from motormart.plans import measures as M
 from motormart.plans import reports as R
-from motormart.plans.warehouse import RUN_TS, Warehouse, warehouse
+from motormart.plans.warehouse import RUN_TS, warehouse
 from motormart.sources.schemas import SOURCES
 from motormart.sources.serving import refresh_recent
 
@@ -310,31 +311,16 @@ def delivery_days_quantiles_by_region(spark: SparkSession, root: str) -> DataFra
 # Data quality ----------------------------------------------------------------------
 
 
-def _tables(w: Warehouse):
-    staging = {
-        "orders_stg": w.orders_stg,
-        "order_items_stg": w.order_items_stg,
-        "products_stg": w.products_stg,
-        "customers_stg": w.customers_stg,
-        "employees_stg": w.employees_stg,
-    }
-
-    def lookup(name: str) -> DataFrame:
-        return staging[name]() if name in staging else w.table(name)
-
-    return lookup
-
-
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return Q.not_null_counts(_tables(warehouse(spark, root)))
+    return Q.not_null_counts(warehouse(spark, root).model)
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
-    return Q.duplicate_keys(_tables(warehouse(spark, root)))
+    return Q.duplicate_keys(warehouse(spark, root).model)
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
-    return Q.orphans(_tables(warehouse(spark, root)))
+    return Q.orphans(warehouse(spark, root).model)
 
 
 def check_order_status_values(spark: SparkSession, root: str) -> DataFrame:
@@ -366,7 +352,7 @@ def reconcile_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return Q.quality_report(_tables(warehouse(spark, root)))
+    return Q.quality_report(warehouse(spark, root).model)
 
 
 # Landing and lake operations ---------------------------------------------------------
@@ -421,3 +407,11 @@ def refresh_recent_serving(spark: SparkSession, root: str) -> DataFrame:
         days=30,
         folder=f"{current.folder}/serving_store_sales_fact",
     )
+
+
+# Scheduled build ------------------------------------------------------------------------
+
+
+def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build, test and publish every model; one manifest row per model."""
+    return B.gold_build(warehouse(spark, root))

@@ -118,6 +118,17 @@ class Warehouse:
 
     # Written tables ---------------------------------------------------------
 
+    STAGING = (
+        "orders_stg", "order_items_stg", "customers_stg", "products_stg",
+        "stores_stg", "employees_stg", "dates_stg",
+    )
+
+    def model(self, name: str) -> DataFrame:
+        """Any model by name: a lazy staging view or a written table."""
+        if name in self.STAGING:
+            return getattr(self, name)()
+        return self.table(name)
+
     @property
     def names(self) -> tuple[str, ...]:
         return tuple(self._builders)
