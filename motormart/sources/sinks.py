@@ -20,6 +20,17 @@ def table_location(root: str, name: str, namespace: str | None = None) -> str:
     return f"{root.rstrip('/')}/{ns}/{name}"
 
 
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    A rebalance, unlike ``repartition``, lets adaptive execution split a
+    partition value that holds a large share of the rows over several tasks
+    (several files in its folder) and merge small ones, so one hot day never
+    becomes a single straggling writer.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def sink_table(
     df: DataFrame,
     path: str,
@@ -28,11 +39,10 @@ def sink_table(
     """Rebuild a table in full as Parquet.
 
     With ``partition_by``, rows are first clustered by the partition columns so
-    each partition value is written by one task: one file per value instead of
-    one per task and value.
+    each partition value is written by few tasks: few files per value instead
+    of one per task and value.
     """
-    writer_df = df.repartition(*partition_by) if partition_by else df
-    writer = writer_df.write.mode("overwrite")
+    writer = cluster_for_write(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
