@@ -20,6 +20,16 @@ READS: dict[str, tuple[str, ...]] = {
     "net_revenue_total": ("orders_fact",),
     "net_units_sold_by_product": ("orders_stg", "order_items_stg"),
     "orders_dropped_from_fact": ("orders_stg", "order_items_stg"),
+    "net_revenue_by_store": ("store_sales_fact",),
+    "net_revenue_by_product": ("product_sales_fact",),
+    "gross_and_lost_revenue_by_date": ("store_sales_fact",),
+    "cancellation_rate_by_store": ("store_sales_fact",),
+    "order_cancellation_rate_by_customer": ("customer_revenue_fact",),
+    "sla_on_time_rate_by_store": ("orders_fact",),
+    "delivery_days_stats_by_store": ("orders_fact",),
+    "customer_ltv": ("customer_revenue_fact",),
+    "completed_order_value_by_store": ("orders_fact",),
+    "store_period_revenue": ("store_sales_fact",),
 }
 
 NAMES = (
