@@ -30,6 +30,15 @@ READS: dict[str, tuple[str, ...]] = {
     "customer_ltv": ("customer_revenue_fact",),
     "completed_order_value_by_store": ("orders_fact",),
     "store_period_revenue": ("store_sales_fact",),
+    "top_stores": ('store_sales_fact',),
+    "revenue_trend_monthly": ('orders_fact',),
+    "target_attainment": ('store_sales_fact',),
+    "churn_rate_monthly": ('customer_revenue_fact',),
+    "churn_indicators": ('customer_revenue_fact',),
+    "revenue_by_channel": ('customer_revenue_fact',),
+    "product_performance_monthly": ('product_sales_fact',),
+    "order_status_mix_monthly": ('silver_orders',),
+    "dim_employees": (),
 }
 
 NAMES = (
