@@ -39,6 +39,12 @@ READS: dict[str, tuple[str, ...]] = {
     "product_performance_monthly": ('product_sales_fact',),
     "order_status_mix_monthly": ('silver_orders',),
     "dim_employees": (),
+    "dim_dates": (),
+    "top_products": ('product_sales_fact',),
+    "top_customers": ('customer_ltv',),
+    "seasonal_peaks": ('product_sales_fact', 'dim_dates'),
+    "store_revenue_per_employee": ('dim_employees', 'store_sales_fact'),
+    "store_daily_scorecard": ('orders_fact',),
 }
 
 NAMES = (
