@@ -45,6 +45,7 @@ READS: dict[str, tuple[str, ...]] = {
     "seasonal_peaks": ('product_sales_fact', 'dim_dates'),
     "store_revenue_per_employee": ('dim_employees', 'store_sales_fact'),
     "store_daily_scorecard": ('orders_fact',),
+    "customers_snapshot": (),
 }
 
 NAMES = (
