@@ -46,6 +46,8 @@ READS: dict[str, tuple[str, ...]] = {
     "store_revenue_per_employee": ('dim_employees', 'store_sales_fact'),
     "store_daily_scorecard": ('orders_fact',),
     "customers_snapshot": (),
+    "products_snapshot": (),
+    "dim_customers": ('customers_snapshot',),
 }
 
 NAMES = (
