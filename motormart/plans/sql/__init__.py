@@ -48,6 +48,9 @@ READS: dict[str, tuple[str, ...]] = {
     "customers_snapshot": (),
     "products_snapshot": (),
     "dim_customers": ('customers_snapshot',),
+    "order_customer_as_of": ('orders_fact', 'dim_customers'),
+    "revenue_by_region_as_of": ('orders_fact', 'dim_customers'),
+    "customer_region_changes": ('customers_snapshot',),
 }
 
 NAMES = (
