@@ -51,6 +51,10 @@ READS: dict[str, tuple[str, ...]] = {
     "order_customer_as_of": ('orders_fact', 'dim_customers'),
     "revenue_by_region_as_of": ('orders_fact', 'dim_customers'),
     "customer_region_changes": ('customers_snapshot',),
+    "stores_snapshot": (),
+    "dim_store": ('stores_snapshot',),
+    "dim_products": ('products_snapshot',),
+    "margin_change_log": ('products_snapshot',),
 }
 
 NAMES = (
