@@ -55,6 +55,10 @@ READS: dict[str, tuple[str, ...]] = {
     "dim_store": ('stores_snapshot',),
     "dim_products": ('products_snapshot',),
     "margin_change_log": ('products_snapshot',),
+    "orders_store_as_of": ('orders_fact', 'dim_store'),
+    "product_sales_margin_as_of": ('product_sales_fact', 'dim_products'),
+    "margin_as_of_by_category": ('product_sales_fact', 'dim_products'),
+    "regional_comparison": ('store_sales_fact', 'dim_store'),
 }
 
 NAMES = (
