@@ -59,6 +59,11 @@ READS: dict[str, tuple[str, ...]] = {
     "product_sales_margin_as_of": ('product_sales_fact', 'dim_products'),
     "margin_as_of_by_category": ('product_sales_fact', 'dim_products'),
     "regional_comparison": ('store_sales_fact', 'dim_store'),
+    "check_order_status_values": ('orders_fact',),
+    "check_no_empty_orders": ('orders_fact',),
+    "check_order_revenue_non_negative": ('orders_fact',),
+    "check_store_revenue_non_negative": ('store_sales_fact',),
+    "check_revenue_identity": ('orders_fact',),
 }
 
 NAMES = (
