@@ -64,6 +64,8 @@ READS: dict[str, tuple[str, ...]] = {
     "check_order_revenue_non_negative": ('orders_fact',),
     "check_store_revenue_non_negative": ('store_sales_fact',),
     "check_revenue_identity": ('orders_fact',),
+    "sla_breakdown_by_store_region": ('orders_fact', 'dim_store'),
+    "category_mix_monthly": ('product_sales_fact', 'dim_products'),
 }
 
 NAMES = (
