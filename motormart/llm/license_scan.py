@@ -1,8 +1,8 @@
 """Find license notices in documents with Spark expressions only (MinHash over windows, then exact containment).
 
 Texts are read as words without case and punctuation, in shingles of five. A
-notice may be one sentence or a page, so windows come in several lengths (1, 4,
-16, ... shingles). A template is looked for with the longest windows of which one
+notice may be one sentence or a page, so windows come in several lengths (1, 8,
+64, ... shingles). A template is looked for with the longest windows of which one
 must lie wholly inside any copy of it. A document's windows overlap by half, a
 template has one at every place; so a copy holds a window that equals one of the
 template's, and two windows that share four fifths of their shingles meet in one of four
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import reduce
+from random import Random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 BANDS = 4
 #: Window lengths in shingles.
-WINDOWS = (1, 4, 16, 64, 256)
+WINDOWS = (1, 8, 64, 512)
 
 #: Standard notices of common licenses, by SPDX identifier.
 NOTICES: Mapping[str, tuple[str, ...]] = {
@@ -49,8 +50,8 @@ NOTICES: Mapping[str, tuple[str, ...]] = {
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """The array ``use(value)``, with the value worked out once even where lambdas inside refer to it."""
-    return F.flatten(F.transform(F.array(value), lambda v: use(v)))
+    """``use(value)``, with the value worked out once even where lambdas inside refer to it."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
 
 
 def starts(items: Column, length: int, step: int) -> Column:
@@ -59,23 +60,34 @@ def starts(items: Column, length: int, step: int) -> Column:
     return F.when(F.size(items) >= length, places).otherwise(F.array().cast("array<int>"))
 
 
+def words(text: Column) -> Column:
+    """The words of a text in lower case, without punctuation."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def shingle_hashes(text: Column) -> Column:
+    """A hash of each shingle of a text."""
+    return bound(words(text), lambda w: F.transform(starts(w, SHINGLE, 1), lambda i: F.xxhash64(*[F.get(w, i + n) for n in range(-1, SHINGLE - 1)])))
+
+
 def shingles(text: Column) -> Column:
     """All shingles of a text, each as its words joined by a space; none if it has fewer words."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return bound(words, lambda w: F.transform(starts(w, SHINGLE, 1), lambda i: F.concat_ws(" ", F.slice(w, i, SHINGLE))))
+    return bound(words(text), lambda w: F.transform(starts(w, SHINGLE, 1), lambda i: F.concat_ws(" ", F.slice(w, i, SHINGLE))))
 
 
 def band_keys(hashes: Column, length: int, step: int) -> Column:
     """A key for each band of each window of ``length`` hashes, one window every ``step``; the keys of other lengths differ."""
     if length == 1:
         return hashes
+    random = Random(length)
 
     def band(number: int) -> Column:
-        permuted = F.transform(hashes, lambda h: F.xxhash64(h, F.lit(number)))
-        least = F.lit(number * 1000 + length)
-        return bound(permuted, lambda p: F.transform(starts(p, length, step), lambda i: F.xxhash64(F.array_min(F.slice(p, i, length)), least)))
+        # Hashes are random already, so a random mask is enough to put them in another order.
+        mask, name = (random.getrandbits(63) for _ in range(2))
+        permuted = F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask)))
+        return bound(permuted, lambda p: F.transform(starts(p, length, step), lambda i: F.array_min(F.slice(p, i, length)).bitwiseXOR(F.lit(name))))
 
-    return F.flatten(F.array(*map(band, range(BANDS))))
+    return F.concat(*map(band, range(BANDS)))
 
 
 def window_length(n_shingles: Column) -> Column:
@@ -89,7 +101,7 @@ def notice_table(spark: SparkSession, notices: Mapping[str, tuple[str, ...]]) ->
     return (
         spark.range(1)
         .select(F.posexplode(F.array(*rows)).alias("notice", "row"))
-        .select("notice", "row.license", shingles(F.col("row.text")).alias("shingles"))
+        .select("notice", "row.license", shingles(F.col("row.text")).alias("shingles"), shingle_hashes(F.col("row.text")).alias("hashes"))
         .where(F.size("shingles") > 0)
         .withColumn("length", window_length(F.size("shingles")))
     )
@@ -111,20 +123,17 @@ def find_licenses(documents: DataFrame, notices: Mapping[str, tuple[str, ...]] =
     if not lengths:
         return texts.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment")).limit(0)
 
-    def keys(shingled: Column, length: int, step: int) -> Column:
-        return bound(F.transform(shingled, lambda s: F.xxhash64(s)), lambda h: band_keys(h, length, step))
-
-    def all_keys(shingled: Column) -> Column:
-        return F.flatten(F.array(*[keys(shingled, length, max(1, length // 2)) for length in lengths]))
+    def all_keys(hashes: Column) -> Column:
+        return F.concat(*[band_keys(hashes, length, max(1, length // 2)) for length in lengths])
 
     wanted = reduce(
         DataFrame.unionByName,
         [
-            templates.where(F.col("length") == length).select("notice", F.explode(keys(F.col("shingles"), length, 1)).alias("key"))
+            templates.where(F.col("length") == length).select("notice", F.explode(bound(F.col("hashes"), lambda h: band_keys(h, length, 1))).alias("key"))
             for length in lengths
         ],
     ).distinct()
-    candidates = texts.select("doc_id", F.explode(bound(shingles(F.col("text")), all_keys)).alias("key")).join(wanted, "key").select("doc_id", "notice").distinct()
+    candidates = texts.select("doc_id", F.explode(bound(shingle_hashes(F.col("text")), all_keys)).alias("key")).join(wanted, "key").select("doc_id", "notice").distinct()
     held = F.size(F.array_intersect("shingles", "own")) / F.size(F.array_distinct("shingles"))
     return (
         candidates.groupBy("doc_id")
