@@ -150,19 +150,21 @@ def quality_scores(texts: list[bytes], model: Model) -> np.ndarray:
     return 1 / (1 + np.exp(-(slope * good_shares(chance, length, bounds) + offset)))
 
 
-def train_quality_model(labelled: DataFrame, most_documents: int = 4000, most_lines: int = 2000) -> Model:
-    """Fit a model on texts with a quality of 1 (good) or 0.
+def train_quality_model(documents: DataFrame, labels: DataFrame, most_documents: int = 4000, most_lines: int = 2000) -> Model:
+    """Fit a model on documents with a quality of 1 (good) or 0.
 
-    At most ``most_documents`` are used, chosen by a hash of their text, and none
-    of more than ``most_lines`` lines. Rows with a null in either column are left
-    out. Without any labels every document scores one half or more.
+    ``documents`` has doc_id and text, ``labels`` has doc_id and quality. At most
+    ``most_documents`` labels are used, chosen by a hash of their doc_id, and no
+    text of more than ``most_lines`` lines. Rows with a null in any of these
+    columns are left out. Without any labels every document scores one half or more.
     """
+    # The sample is small for any corpus, so it goes to the documents.
+    chosen = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(most_documents)
     sample = (
-        labelled.where("text is not null and quality in (0, 1)")
-        .withColumn("lines", F.length(F.regexp_replace("text", "[^\n]", "")) + 1)
-        .where(F.col("lines") <= most_lines)
-        .orderBy(F.xxhash64("text"), "quality")
-        .limit(most_documents)
+        documents.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .where((F.col("text").isNotNull()) & (F.length(F.regexp_replace("text", "[^\n]", "")) < most_lines))
+        .orderBy("doc_id", "quality")
         .select(F.col("text").cast("binary").alias("content"), F.col("quality").cast("int"))
     )
 

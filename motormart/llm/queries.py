@@ -76,7 +76,7 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> Model:
     """The quality model of the labels that aren't held out."""
-    return train_quality_model(documents.select("doc_id", "text").join(labels.where(~held_out()).select("doc_id", "quality"), "doc_id"))
+    return train_quality_model(documents, labels.where(~held_out()))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

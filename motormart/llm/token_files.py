@@ -26,7 +26,9 @@ import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
+
+from motormart.llm.hashing import small_batches
 
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
@@ -41,27 +43,69 @@ FILES = "file string, first_doc long, n_documents long, n_tokens long"
 class WordEncoder:
     """Encode texts one word at a time and remember words.
 
-    For a tokenizer that drops white space and splits at it before anything else,
-    a text's ids are those of its words in a row. Most words of a corpus repeat,
-    so few are encoded. At most ``most_words`` are remembered.
+    For a tokenizer that ignores case, drops white space and takes letters and
+    punctuation apart before anything else, a text's ids are those of its words in
+    a row. Most words of a corpus repeat, so few are encoded. About ``most_words``
+    are remembered.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 2_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        # Lower-case ASCII words are in normal form already.
+        self.plain = Tokenizer.from_str(tokenizer_json)
+        self.plain.normalizer = normalizers.Sequence([])
         self.most_words = most_words
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if len(self.known) > self.most_words:
-                self.known.clear()
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-            return b"".join(map(self.known.__getitem__, words))
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        if len(self.known) > self.most_words:
+            self.known.clear()
+        # The names of special tokens keep their case.
+        split = [(t if b"<|" in t else t.lower()).replace(b"\n", b" ").split(b" ") for t in texts]
+        found = [list(map(self.known.get, words)) for words in split]
+        self.learn({w for words, ids in zip(split, found, strict=True) if None in ids for w, i in zip(words, ids, strict=True) if i is None})
+        known = self.known
+        return [
+            b"".join([known[w] if i is None else i for w, i in zip(words, ids, strict=True)] if None in ids else ids)
+            for words, ids in zip(split, found, strict=True)
+        ]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Find the ids of new words."""
+        # A stop or comma after a letter is a token of its own.
+        ending = {w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
+        stems = ((words - ending) | {w[:-1] for w in ending} | {b".", b","}) - self.known.keys()
+        plain, letters, others = [], [], []
+        for word in stems:
+            text = word.decode()
+            if not text.isalpha():
+                others.append(text)
+            else:
+                (plain if word.islower() and text.isascii() else letters).append(text)
+        self._add(plain, *self._encode_letters(self.plain, plain))
+        self._add(letters, *self._encode_letters(self.tokenizer, letters))
+        self._add(others, *self._encode_any(others))
+        for word in ending:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+
+    def _encode_letters(self, tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of letters only, and where each word's end: its last token is one that ends words."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        return (ids, ends) if len(ends) == len(words) else self._encode_any(words)
+
+    def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of any words, and where each word's end: they are those that stand over it."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        place = np.array([start for start, _ in found.offsets], dtype=np.int64)
+        return np.array(found.ids, dtype="<u4"), np.searchsorted(place, np.cumsum([len(w) + 1 for w in words]))
+
+    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        self.known.update(zip(map(str.encode, words), (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -121,7 +165,7 @@ class TokenFile:
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2) -> DataFrame:
     """Encode every whole text, append ``end_id`` to each, and write the ids as files under ``folder``.
 
-    The tokenizer must split at white space and drop it (see ``WordEncoder``). A
+    The tokenizer must encode words on their own (see ``WordEncoder``). A
     null text counts as empty; rows with the same doc_id are written one after the
     other; a row without doc_id isn't written, as no reader could ask for it.
 
@@ -144,12 +188,11 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         path = f"{root}/{uuid.uuid4().hex}.zst"
         with store.open_output_stream(path, compression=None) as out:
             frames = FrameWriter(out)
-            for batch in chain([first], batches):
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                    ids = encoder.encode(text.as_py() or "") + end
-                    frames.add(ids)
-                    doc_ids.append(doc_id)
-                    tokens += len(ids) // 4
+            for batch in small_batches(chain([first], batches), "text", 4 << 20):
+                doc_ids += batch.column("doc_id").to_pylist()
+                for ids in encoder.encode([t or b"" for t in batch.column("text").to_pylist()]):
+                    frames.add(ids + end)
+                    tokens += len(ids) // 4 + 1
             frames.add(np.array(doc_ids, dtype="<i8").tobytes())
             frames.finish()
         if doc_ids:
@@ -159,7 +202,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
 
     (
         documents.where("doc_id is not null")
-        .select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        .select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
         .mapInArrow(write, FILES)
