@@ -375,12 +375,15 @@ def regional_comparison(store_fact: DataFrame, dim_store: DataFrame) -> DataFram
 
 
 def target_attainment(store_fact: DataFrame, targets: DataFrame) -> DataFrame:
-    """Store-month net revenue against the supplied target, months without sales included."""
+    """Store-month net revenue against the supplied target, months without sales included.
+
+    Revenue is 0 in a month without sales, and NULL where sales have no known value.
+    """
     sales = store_fact.groupBy("store_id", month_start("full_date").alias("month")).agg(
-        F.sum("net_revenue").alias("net")
+        F.sum("net_revenue").alias("net"), F.lit(True).alias("sold")
     )
     joined = sales.join(targets.select("store_id", "month", "target"), ["store_id", "month"], "full_outer")
-    net = total(F.coalesce(F.col("net"), F.lit(0)))
+    net = total(F.when(F.col("sold"), F.col("net")).otherwise(0))
     return joined.select(
         "store_id",
         "month",
@@ -450,7 +453,8 @@ def revenue_trend_monthly(orders_fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
     )
     months = month_spine(per.select("month")).join(per, "month", "left")
-    net = total(F.coalesce(F.col("net"), F.lit(0)))
+    # A month without orders earned nothing; orders without a known value leave it unknown.
+    net = total(F.when(F.col("orders").isNull(), 0).otherwise(F.col("net")))
     # One row per month of the span: a single ordered window over it is bounded.
     prev = F.lag(net).over(Window.orderBy("month"))
     return months.select(
@@ -473,36 +477,19 @@ def order_status_mix_monthly(silver_orders: DataFrame) -> DataFrame:
     return per.withColumn("share", ratio("orders", F.sum("orders").over(Window.partitionBy("month"))))
 
 
-def approx_distinct_customers_by_store_month(
-    orders_fact: DataFrame, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_distinct_customers_by_store_month(orders_fact: DataFrame, log_entries: int = 14) -> DataFrame:
     """Approximate distinct buying customers per store-month.
 
-    Each group keeps a fixed-size HyperLogLog++ sketch (relative standard
-    deviation ``rsd``), so the cost does not grow with distinct customers.
-    Sketches can miscount small groups by a customer or two, so groups whose
-    estimate is below ``exact_below`` are recounted exactly; those groups are
-    small by definition, so the recount only touches their few rows. The order
-    count is exact.
+    Each group keeps one theta sketch of at most ``2 ** log_entries`` hashes, which
+    is exact until it is full and about 1% off beyond. The order count is exact.
     """
-    buyers = orders_fact.where(F.col("customer_id").isNotNull()).select(
-        "store_id", month_start("full_date").alias("month"), "customer_id"
-    )
-    estimates = buyers.groupBy("store_id", "month").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("estimate"),
-        F.count(F.lit(1)).alias("orders"),
-    )
-    small = estimates.where(F.col("estimate") < exact_below).select("store_id", "month")
-    exact = (
-        buyers.join(small, ["store_id", "month"], "left_semi")
-        .groupBy("store_id", "month")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    return estimates.join(exact, ["store_id", "month"], "left").select(
-        "store_id",
-        "month",
-        F.coalesce("exact", "estimate").cast("bigint").alias("customers_estimate"),
-        "orders",
+    return (
+        orders_fact.where(F.col("customer_id").isNotNull())
+        .groupBy("store_id", month_start("full_date").alias("month"))
+        .agg(
+            F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_entries)).cast("bigint").alias("customers_estimate"),
+            F.count(F.lit(1)).alias("orders"),
+        )
     )
 
 

@@ -17,7 +17,7 @@ span AS (
   FROM by_month
 ),
 filled AS (
-  SELECT s.month, CAST(coalesce(b.net, 0) AS DECIMAL(28, 2)) AS net_revenue,
+  SELECT s.month, CAST(CASE WHEN b.orders IS NULL THEN 0 ELSE b.net END AS DECIMAL(28, 2)) AS net_revenue,
          b.cancelled, b.gross, b.orders, b.on_time
   FROM span s LEFT JOIN by_month b ON s.month = b.month
 )

@@ -68,12 +68,12 @@ def ingest_bronze(
     checkpoint_dir: str,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     landing_format: str = "parquet",
-) -> int:
+) -> None:
     """Append every landed file not yet consumed to the Bronze table of ``source``.
 
     Runs until the files present at the start are consumed, then stops, so it
     can be scheduled like a batch job; the checkpoint carries progress from one
-    run to the next. Returns the number of rows appended by this run.
+    run to the next.
     """
     query = (
         landed_files(spark, landing_dir, source, max_files_per_trigger, landing_format)
@@ -85,7 +85,6 @@ def ingest_bronze(
         .start()
     )
     query.awaitTermination()
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
 
 
 def read_bronze(spark: SparkSession, bronze_dir: str, source: str) -> DataFrame:
