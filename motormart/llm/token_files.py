@@ -49,7 +49,7 @@ class WordEncoder:
     are remembered.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
