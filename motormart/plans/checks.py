@@ -14,7 +14,6 @@ A missing column makes its rule's failure count NULL instead of raising.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -74,14 +73,6 @@ TABLE_TESTS = (
 TableLookup = Callable[[str], DataFrame]
 
 
-@dataclass(frozen=True)
-class RuleCount:
-    table_name: str
-    column_name: str | None
-    check_name: str
-    failures: DataFrame  # one row, one column ``failures``
-
-
 def _text(c: str) -> F.Column:
     """A key value as text; dates print as yyyy-MM-dd."""
     return F.col(c).cast(T.StringType())
@@ -96,18 +87,21 @@ def unique_table(table: str, df: DataFrame) -> DataFrame:
 
 
 def not_null_counts(tables: TableLookup) -> DataFrame:
-    """One row per not-null rule: table_name, column_name, failures."""
+    """One row per not-null rule: table_name, column_name, failures; one scan per table."""
     parts = []
     for table, columns in NOT_NULL_RULES:
         df = tables(table)
-        present = [c for c in columns if c in df.columns]
-        counts = Q.null_counts(df, present) if present else None
-        for c in columns:
-            if c in present:
-                value = counts.select(F.col(c).cast("bigint").alias("failures"))
-            else:
-                value = df.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("failures"))
-            parts.append(value.select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "failures"))
+        counts = Q.null_counts(df, [c for c in columns if c in df.columns])
+        rules = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                (F.col(c) if c in df.columns else F.lit(None)).cast("bigint").alias("failures"),
+            )
+            for c in columns
+        ]
+        # Rows made from the one aggregated row; a union of its columns would scan the table once per column.
+        parts.append(counts.select(F.inline(F.array(*rules))))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -188,19 +182,19 @@ def _missing(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast("bigint").alias("failures"))
 
 
-def rule_counts(tables: TableLookup) -> list[RuleCount]:
-    """Failure counts of all 54 rules, each a one-row DataFrame."""
-    rules: list[RuleCount] = []
-    for table, columns in NOT_NULL_RULES:
-        df = tables(table)
-        present = [c for c in columns if c in df.columns]
-        counts = Q.null_counts(df, present) if present else None
-        for c in columns:
-            failures = (
-                counts.select(F.col(c).cast("bigint").alias("failures")) if c in present
-                else _missing(df.sparkSession)
-            )
-            rules.append(RuleCount(table, c, "not_null", failures))
+def _rule(table: str, column: str | None, check: str, failures: DataFrame) -> DataFrame:
+    """A rule's row of the report from its one-row ``failures``."""
+    return failures.select(
+        F.lit(table).alias("table_name"),
+        F.lit(column).cast(T.StringType()).alias("column_name"),
+        F.lit(check).alias("check_name"),
+        "failures",
+    )
+
+
+def quality_report(tables: TableLookup) -> DataFrame:
+    """One row per rule: table_name, column_name, check_name, failures, passed."""
+    rules = [not_null_counts(tables).select("table_name", "column_name", F.lit("not_null").alias("check_name"), "failures")]
     for table, column in UNIQUE_RULES:
         df = unique_table(table, tables(table))
         if column in df.columns:
@@ -209,7 +203,7 @@ def rule_counts(tables: TableLookup) -> list[RuleCount]:
             )
         else:
             failures = _missing(df.sparkSession)
-        rules.append(RuleCount(table, column, "unique", failures))
+        rules.append(_rule(table, column, "unique", failures))
     for child, column, parent, field in RELATIONSHIP_RULES:
         c_df, p_df = tables(child), tables(parent)
         if column in c_df.columns and field in p_df.columns:
@@ -218,14 +212,14 @@ def rule_counts(tables: TableLookup) -> list[RuleCount]:
             )
         else:
             failures = _missing(c_df.sparkSession)
-        rules.append(RuleCount(child, column, "relationships", failures))
+        rules.append(_rule(child, column, "relationships", failures))
     for table, column, values in ACCEPTED_VALUES_RULES:
         df = tables(table)
         failures = (
             _count(Q.check_accepted_values(df, column, values)) if column in df.columns
             else _missing(df.sparkSession)
         )
-        rules.append(RuleCount(table, column, "accepted_values", failures))
+        rules.append(_rule(table, column, "accepted_values", failures))
     table_tests: Mapping[str, Callable[[DataFrame], DataFrame]] = {
         "no_empty_orders": empty_orders,
         "order_revenue_non_negative": negative_orders,
@@ -237,20 +231,6 @@ def rule_counts(tables: TableLookup) -> list[RuleCount]:
             failures = _count(table_tests[name](df))
         except AnalysisException:
             failures = _missing(df.sparkSession)
-        rules.append(RuleCount(table, None, name, failures))
-    return rules
-
-
-def quality_report(tables: TableLookup) -> DataFrame:
-    """One row per rule: table_name, column_name, check_name, failures, passed."""
-    parts = [
-        r.failures.select(
-            F.lit(r.table_name).alias("table_name"),
-            F.lit(r.column_name).cast(T.StringType()).alias("column_name"),
-            F.lit(r.check_name).alias("check_name"),
-            F.col("failures"),
-        )
-        for r in rule_counts(tables)
-    ]
-    report = reduce(DataFrame.unionByName, parts)
+        rules.append(_rule(table, None, name, failures))
+    report = reduce(DataFrame.unionByName, rules)
     return report.withColumn("passed", F.coalesce(F.col("failures") == 0, F.lit(False)))

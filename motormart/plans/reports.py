@@ -92,20 +92,25 @@ def bronze_duplicate_report(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def cast_failure_report(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Every distinct non-empty raw value that cleaning turns into NULL, with counts."""
+    """Every distinct non-empty raw value that cleaning turns into NULL, with counts.
+
+    Each source is scanned once: a row gives one entry per parsed column.
+    """
     parts = []
     for source, df in raw.items():
-        for column in S.PARSED_COLUMNS[source]:
-            text = C.clean_text(column)
-            parts.append(
-                df.select(
-                    F.lit(source).alias("source"),
-                    F.lit(column).alias("column_name"),
-                    text.alias("raw_value"),
-                    S.parsed(source, column).isNull().alias("_failed"),
-                    "file_name",
-                ).where(F.col("raw_value").isNotNull() & F.col("_failed"))
+        columns = [
+            F.struct(
+                F.lit(column).alias("column_name"),
+                C.clean_text(column).alias("raw_value"),
+                S.parsed(source, column).isNull().alias("_failed"),
             )
+            for column in S.PARSED_COLUMNS[source]
+        ]
+        parts.append(
+            df.select(F.lit(source).alias("source"), "file_name", F.inline(F.array(*columns))).where(
+                F.col("raw_value").isNotNull() & F.col("_failed")
+            )
+        )
     failures = reduce(DataFrame.unionByName, parts)
     return failures.groupBy("source", "column_name", "raw_value").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("file_name").alias("files")
