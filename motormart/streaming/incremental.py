@@ -8,8 +8,9 @@ Order fact. The stream reads the Silver order and order-line logs. The orders
 touched by a batch are the orders whose header changed, the orders its changed
 lines now belong to, and every order those lines belonged to before (a line
 can move), so a line landing before or after its order is handled either way.
-Each touched order is recomputed from the current Silver tables with the same
-plan as the full build (``motormart.plans.facts``); an order that no longer
+The Silver logs are filtered to the touched orders before their latest rows are
+taken, so a batch shuffles what it touches and not all history. Each touched
+order is recomputed with the same plan as the full build (``motormart.plans.facts``); an order that no longer
 qualifies (no lines, a date outside the calendar) is logged as deleted. Each
 row records the store and day it had before the batch, so the store-day fact
 knows which store-days an order left.
@@ -35,7 +36,7 @@ from motormart.plans import facts as FX
 from motormart.plans import staging as STG
 from motormart.sources.schemas import TOTAL
 from motormart.streaming.changelog import BATCH, change_stream, read_log, write_batch
-from motormart.streaming.silver import log_schema, read_silver
+from motormart.streaming.silver import log_schema, read_lines_of_orders, read_silver
 
 DEFAULT_FILES_PER_TRIGGER = 500
 
@@ -91,11 +92,18 @@ def _current(log: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame
     return newest.where(~F.col("deleted")).select(*schema.fieldNames())
 
 
-def read_orders_fact(spark: SparkSession, fact_dir: str, before_batch: int | None = None) -> DataFrame:
-    """The incrementally kept order fact; with ``before_batch``, as it stood before that batch."""
+def read_orders_fact(
+    spark: SparkSession, fact_dir: str, before_batch: int | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    """The incrementally kept order fact; with ``before_batch``, as it stood before that batch.
+
+    ``keys`` (one column, order_id) limits it to these orders before their latest rows are taken.
+    """
     log = read_log(spark, fact_dir, ORDERS_FACT_LOG)
     if before_batch is not None:
         log = log.where(F.col(BATCH) < before_batch)
+    if keys is not None:
+        log = log.join(keys, "order_id", "left_semi")
     return _current(log, ["order_id"], ORDERS_FACT_SCHEMA)
 
 
@@ -157,12 +165,12 @@ def merge_orders_batch(
         return
     spark = changes.sparkSession
     keys = touched_orders(spark, changes, items_dir)
-    orders = read_silver(spark, orders_dir, "orders").join(keys, "order_id", "left_semi")
-    items = read_silver(spark, items_dir, "order_items").join(keys, "order_id", "left_semi")
+    orders = read_silver(spark, orders_dir, "orders", keys)
+    items = read_lines_of_orders(spark, items_dir, keys)
     fresh = FX.orders_fact(
         STG.orders_stg(orders), STG.order_items_stg(items), STG.dates_stg(calendar), "1970-01-01"
     ).drop("loaded_at")
-    before = read_orders_fact(spark, fact_dir, before_batch=batch_id).join(keys, "order_id", "left_semi")
+    before = read_orders_fact(spark, fact_dir, before_batch=batch_id, keys=keys)
     rows = (
         keys.join(fresh, "order_id", "left")
         .join(
@@ -225,7 +233,10 @@ def merge_store_days_batch(
         F.col("prev_store_id").alias("store_id"), F.col("prev_full_date").alias("full_date")
     )
     pairs = entered.unionByName(left_).where(F.col("full_date").isNotNull()).distinct()
-    orders = read_orders_fact(spark, orders_fact_dir)
+    # An order now in a touched store-day was logged there at some time.
+    log = read_log(spark, orders_fact_dir, ORDERS_FACT_LOG)
+    ever = log.join(pairs, _same_store_day(log, pairs), "left_semi").select("order_id").distinct()
+    orders = read_orders_fact(spark, orders_fact_dir, keys=ever)
     orders = orders.join(pairs, _same_store_day(orders, pairs), "left_semi")
     fresh = FX.store_sales_fact(orders, "1970-01-01").drop("loaded_at")
     p, f = pairs.alias("p"), fresh.alias("f")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from motormart.plans import silver as S
-from motormart.sources.schemas import SILVER_SCHEMAS, bronze_schema
+from motormart.sources.schemas import SILVER_KEYS, SILVER_SCHEMAS, bronze_schema
 from motormart.streaming.changelog import read_log, write_batch
 
 DEFAULT_FILES_PER_TRIGGER = 500
@@ -69,7 +69,24 @@ def upsert_silver(
     query.awaitTermination()
 
 
-def read_silver(spark: SparkSession, silver_dir: str, source: str) -> DataFrame:
-    """The Silver table of ``source`` as of the last committed batch."""
+def read_silver(spark: SparkSession, silver_dir: str, source: str, keys: DataFrame | None = None) -> DataFrame:
+    """The Silver table of ``source`` as of the last committed batch.
+
+    ``keys`` (one column, the source's key) limits it to these rows; the log is
+    filtered before its latest rows are taken, so only their versions are shuffled.
+    """
     log = read_log(spark, silver_dir, log_schema(source))
+    if keys is not None:
+        log = log.join(keys, SILVER_KEYS[source], "left_semi")
     return S.latest(log, source)
+
+
+def read_lines_of_orders(spark: SparkSession, silver_dir: str, orders: DataFrame) -> DataFrame:
+    """Silver order lines that now belong to ``orders`` (one column, order_id).
+
+    A line can move between orders, so its latest version is looked for among all
+    versions of every line that ever belonged to one of them.
+    """
+    ever = read_log(spark, silver_dir, log_schema("order_items")).join(orders, "order_id", "left_semi")
+    lines = read_silver(spark, silver_dir, "order_items", ever.select("order_item_id").distinct())
+    return lines.join(orders, "order_id", "left_semi")
