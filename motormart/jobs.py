@@ -352,7 +352,7 @@ def reconcile_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return Q.quality_report(warehouse(spark, root).model)
+    return B.quality_report(warehouse(spark, root))
 
 
 # Landing and lake operations ---------------------------------------------------------

@@ -10,7 +10,8 @@ failing model and everything built from it, while unrelated models still ship.
 
 Publishing copies no data. The build writes a manifest table beside the built
 tables naming, per model, where its published rows live (or NULL when held
-back, with the reason); readers resolve tables through the manifest. At scale
+back, with the reason); readers get tables through ``read_published``, which
+refuses those held back. At scale
 this keeps publishing a metadata write, not a second pass over every fact.
 
 Everything here runs as Spark jobs: the test report and the row counts are
@@ -19,9 +20,10 @@ DataFrames joined with the small, fixed model graph, never collected.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,10 +116,18 @@ def _row_counts(w: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def quality_report(w: Warehouse) -> DataFrame:
+    """Run the data tests over a build and keep their report beside its tables; returns it as kept."""
+    report = Q.quality_report(w.model)
+    path = f"{w.folder}/_quality_report/run-{uuid.uuid4().hex}"
+    report.coalesce(1).write.parquet(path)
+    return read_table(w.spark, path, report.schema)
+
+
 def _test_results(w: Warehouse) -> DataFrame:
     """Tests and failed tests per model; a rule that could not run counts as failed."""
     return (
-        Q.quality_report(w.model)
+        quality_report(w)
         .groupBy(F.col("table_name").alias("model"))
         .agg(
             F.count(F.lit(1)).alias("tests"),
@@ -171,6 +181,19 @@ def gold_build(w: Warehouse) -> DataFrame:
     tables built from them hold their rows.
     """
     build_models(w)
+    return publish(w).orderBy("build_order")
+
+
+def publish(w: Warehouse) -> DataFrame:
+    """Test the built models and write the manifest, which decides what ``read_published`` gives out."""
     path = f"{w.folder}/_manifest"
     manifest(w).coalesce(1).write.mode("overwrite").parquet(path)
-    return read_table(w.spark, path, MANIFEST_SCHEMA).orderBy("build_order")
+    return read_table(w.spark, path, MANIFEST_SCHEMA)
+
+
+def read_published(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    """A table of the build in ``folder``; raises LookupError if the build holds it back or has no such table."""
+    row = spark.read.parquet(f"{folder}/_manifest").where(F.col("model") == model).first()
+    if row is None or row.location is None:
+        raise LookupError(f"{model} has no published table: {row.status if row else 'unknown model'}")
+    return spark.read.parquet(row.location)

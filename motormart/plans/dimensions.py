@@ -9,8 +9,8 @@ Histories:
 
 Each run reads Silver as the upsert leaves it after that file. ``*_snapshot``
 compute the whole sequence of runs over the landed rows in one pass (see
-``motormart.operators.history``); ``merge_*_snapshot`` apply a single run to a
-stored history, for a scheduled build that runs after each file.
+``motormart.operators.history``); ``motormart.plans.kept_histories`` keeps
+them between runs.
 """
 
 from __future__ import annotations
@@ -53,27 +53,6 @@ def stores_snapshot(cleaned_stores: DataFrame) -> DataFrame:
     )
 
 
-def merge_customers_snapshot(history: DataFrame | None, silver_customers: DataFrame) -> DataFrame:
-    return H.merge_timestamp(
-        history, silver_customers, "customer_id", "processed_at", CUSTOMER_COLUMNS,
-        "customer_version_key",
-    )
-
-
-def merge_products_snapshot(history: DataFrame | None, silver_products: DataFrame) -> DataFrame:
-    return H.merge_timestamp(
-        history, silver_products, "product_id", "processed_at", PRODUCT_COLUMNS,
-        "product_version_key",
-    )
-
-
-def merge_stores_snapshot(history: DataFrame | None, silver_stores: DataFrame, run_ts: str) -> DataFrame:
-    return H.merge_check(
-        history, silver_stores, "store_id", STORE_CHECK_COLUMNS, STORE_COLUMNS,
-        ts_literal(run_ts), "store_version_key",
-    )
-
-
 def _versions(history: DataFrame, version_col: str, columns: list) -> DataFrame:
     return history.select(
         version_col,

@@ -1,6 +1,6 @@
 """Staging models: column selection and light derivation over Silver and inputs.
 
-Staging stays lazy (a DataFrame, or a temporary view through ``sink_view``);
+Staging stays lazy (a DataFrame);
 Catalyst inlines it into every consumer and prunes the columns they do not use.
 """
 

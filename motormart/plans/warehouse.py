@@ -21,6 +21,7 @@ from motormart.plans import dimensions as D
 from motormart.plans import facts as FX
 from motormart.plans import silver as S
 from motormart.plans import staging as STG
+from motormart.plans.kept_histories import REPLAYS, KeptHistory
 from motormart.sources.sinks import read_table, sink_table
 from motormart.sources.tables import read_raw, read_typed
 from motormart.sources.workspace import new_folder, use_utc
@@ -36,7 +37,8 @@ class Warehouse:
     """Lazily built Silver and Gold tables over the raw tables in ``root``.
 
     ``landed_before`` rebuilds the lake as it stood before that instant, from
-    only the files landed by then.
+    only the files landed by then. With ``histories``, a folder that outlives the
+    build, the Type 2 histories are kept there and take in only newly landed files.
     """
 
     def __init__(
@@ -46,6 +48,7 @@ class Warehouse:
         run_ts: str = RUN_TS,
         landed_before: str | None = None,
         folder: str | None = None,
+        histories: str | None = None,
     ) -> None:
         use_utc(spark)
         self.spark = spark
@@ -53,6 +56,7 @@ class Warehouse:
         self.run_ts = run_ts
         self.landed_before = landed_before
         self.folder = folder or new_folder(spark, "build")
+        self.histories = histories
         self._built: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
         self._builders: dict[str, Callable[[], DataFrame]] = {
@@ -61,9 +65,9 @@ class Warehouse:
             "silver_customers": lambda: S.silver(self.raw("customers"), "customers"),
             "silver_products": lambda: S.silver(self.raw("products"), "products"),
             "silver_stores": lambda: S.silver(self.raw("stores"), "stores"),
-            "customers_snapshot": lambda: D.customers_snapshot(self.cleaned("customers")),
-            "products_snapshot": lambda: D.products_snapshot(self.cleaned("products")),
-            "stores_snapshot": lambda: D.stores_snapshot(self.cleaned("stores")),
+            "customers_snapshot": lambda: self.history("customers"),
+            "products_snapshot": lambda: self.history("products"),
+            "stores_snapshot": lambda: self.history("stores"),
             "dim_customers": lambda: D.dim_customers(self.table("customers_snapshot")),
             "dim_products": lambda: D.dim_products(self.table("products_snapshot")),
             "dim_store": lambda: D.dim_store(self.table("stores_snapshot")),
@@ -93,6 +97,14 @@ class Warehouse:
         """Every landed row of a source with Silver cleaning applied, not deduplicated."""
         return S.clean(self.raw(source), source)
 
+    def history(self, source: str) -> DataFrame:
+        """Type 2 history of customers, products or stores."""
+        if self.histories is None:
+            return REPLAYS[source](self.cleaned(source))
+        kept = KeptHistory(self.spark, f"{self.histories}/{source}", source)
+        kept.update(self.cleaned(source))
+        return kept.read()
+
     # Staging views ----------------------------------------------------------
 
     def orders_stg(self) -> DataFrame:

@@ -1,25 +1,14 @@
-"""Sinks: staging views, full-rebuild tables and date-partitioned serving copies."""
+"""Sinks: full-rebuild tables, written partitioned where asked, and reading them back."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def sink_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a staging model as a temporary view; no rows are stored."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def table_location(root: str, name: str, namespace: str | None = None) -> str:
-    """Folder of a table. A given namespace, trimmed, replaces the default one."""
-    ns = namespace.strip() if namespace and namespace.strip() else "default"
-    return f"{root.rstrip('/')}/{ns}/{name}"
-
-
 def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Cluster rows by the partition columns before a partitioned write.
 
@@ -55,3 +44,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     instead of letting discovery turn them into numbers.
     """
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a table back, or none of its rows before anything was written to ``path``."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)

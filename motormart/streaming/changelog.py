@@ -15,10 +15,11 @@ one partial winner per key and input partition, however hot a key is.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from motormart.sources.sinks import read_if_written
+
 BATCH = "batch_id"
 
 
@@ -34,13 +35,7 @@ def write_batch(changes: DataFrame, table_dir: str, batch_id: int) -> None:
 
 def read_log(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """Every logged row with its ``batch_id``; empty before the first batch is written."""
-    full = with_batch(schema)
-    try:
-        return spark.read.schema(full).parquet(table_dir)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], full)
+    return read_if_written(spark, table_dir, with_batch(schema))
 
 
 def change_stream(

@@ -89,3 +89,17 @@ def test_a_failing_test_holds_back_the_model_and_what_is_built_from_it(spark, sc
         assert got[name].location is None
     for name in ("dim_customers", "dim_store", "dim_dates", "dim_employees", "order_items_stg"):
         assert got[name].status == "published"
+
+
+def test_readers_get_published_tables_only(spark, scratch):
+    w = StandIn(spark, scratch, {**VALID, "store_sales_fact": {**VALID["store_sales_fact"], "net_revenue": -2.0}})
+    for name in ("orders_fact", "store_sales_fact"):
+        w.model(name).write.parquet(f"{scratch}/{name}")
+    B.publish(w)
+    assert B.read_published(spark, scratch, "orders_fact").first().order_id == "o1"
+    for name in ("store_sales_fact", "orders_stg", "no_such_model"):
+        with pytest.raises(LookupError):
+            B.read_published(spark, scratch, name)
+    kept = spark.read.parquet(f"{scratch}/_quality_report/*")
+    assert kept.count() == 54
+    assert [r.check_name for r in kept.where("not passed").collect()] == ["non_negative_revenue"]
