@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motormart.plans import analysis as A
 from motormart.plans import build as B
 from motormart.plans import checks as Q
 from motormart.plans import measures as M
@@ -409,6 +410,35 @@ def refresh_recent_serving(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Analyses -------------------------------------------------------------------------------
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return A.customer_cohort_retention(warehouse(spark, root).table("customer_revenue_fact"))
+
+
+def returned_value_by_product(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return A.returned_value_by_product(w.order_items_stg(), w.orders_stg())
+
+
+def store_headcount_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return A.store_headcount_monthly(warehouse(spark, root).typed("employees"))
+
+
+def late_arrival_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What files landed since the build of 2025-12-15 changed in the store-day fact."""
+    previous = warehouse(spark, root, run_ts="2025-12-15 00:00:00", landed_before="2025-12-15 00:00:00")
+    return A.late_arrival_impact(
+        previous.table("store_sales_fact"), warehouse(spark, root).table("store_sales_fact"), "2025-12-15"
+    )
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    w = warehouse(spark, root)
+    return A.products_bought_together(w.order_items_stg(), w.orders_stg())
+
+
 # Scheduled build ------------------------------------------------------------------------
 
 

@@ -2,9 +2,9 @@
 
 * ``orders_fact`` (order grain): lines are summed per order *before* the join.
   That is exact because Silver holds one row per order, and it turns a
-  one-to-many join into a one-to-one join of two inputs that are both already
-  hash-partitioned by ``order_id``, so the join adds no shuffle. The calendar is
-  broadcast: it holds one row per day, a size fixed by the calendar span.
+  one-to-many join into a one-to-one join: the lines are already partitioned by
+  ``order_id`` then, and only the orders are shuffled for it. The calendar has one
+  row per day, so Spark broadcasts it by itself.
 * ``store_sales_fact`` and ``customer_revenue_fact`` aggregate the stored order
   fact. ``orders_fact`` is unique per ``order_id``, so its distinct order count is
   a plain count and needs no second shuffle.
@@ -46,7 +46,7 @@ def orders_fact(orders_stg: DataFrame, items_stg: DataFrame, dates: DataFrame, r
     Net revenue is the gross value when the cancellation flag is 0, cancelled
     value when it is 1; any other flag gives 0 to both.
     """
-    calendar = F.broadcast(dates.select("date_id", F.col("date").alias("full_date")))
+    calendar = dates.select("date_id", F.col("date").alias("full_date"))
     return build_orders_fact(orders_stg.join(order_totals(items_stg), "order_id", "inner"), calendar, run_ts)
 
 

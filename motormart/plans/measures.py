@@ -340,7 +340,7 @@ def product_performance_monthly(product_fact: DataFrame) -> DataFrame:
 
 def seasonal_peaks(product_fact: DataFrame, dim_dates: DataFrame, k: int = 5) -> DataFrame:
     """The top k products by net revenue in each calendar year and season."""
-    calendar = F.broadcast(dim_dates.select("date_id", "year", "season"))
+    calendar = dim_dates.select("date_id", "year", "season")
     per = (
         product_fact.join(calendar, "date_id", "inner")
         .groupBy("year", "season", "product_id")
@@ -612,7 +612,7 @@ def orders_star_current(
     customers = current_rows(dim_customers).select(
         "customer_id", "full_name", F.col("derived_region").alias("customer_region")
     )
-    calendar = F.broadcast(dim_dates.select("date_id", "year", "month", "season"))
+    calendar = dim_dates.select("date_id", "year", "month", "season")
     joined = (
         orders_fact.join(stores, "store_id", "left")
         .join(customers, "customer_id", "left")

@@ -146,7 +146,7 @@ def orders_dropped_from_fact(orders_stg: DataFrame, items_stg: DataFrame, calend
     no_lines = orders_stg.join(with_lines, "order_id", "left_anti").select(
         "order_id", F.lit("no_lines").alias("reason"), *cols[1:]
     )
-    days = F.broadcast(calendar.select("date_id").distinct())
+    days = calendar.select("date_id").distinct()
     no_date = orders_stg.join(days, "date_id", "left_anti").select(
         "order_id", F.lit("no_calendar_date").alias("reason"), *cols[1:]
     )

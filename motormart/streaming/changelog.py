@@ -16,8 +16,10 @@ one partial winner per key and input partition, however hot a key is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from motormart.operators.dedupe import latest_per_key
 from motormart.sources.sinks import read_if_written
 
 BATCH = "batch_id"
@@ -38,6 +40,13 @@ def read_log(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataF
     return read_if_written(spark, table_dir, with_batch(schema))
 
 
+def current_rows(log: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+    """Rows of the latest batch per key that are not deletions, in ``schema`` order."""
+    payload = [c for c in log.columns if c not in keys and c != BATCH]
+    newest = latest_per_key(log, keys, [F.col(BATCH)], payload)
+    return newest.where(~F.col("deleted")).select(*schema.fieldNames())
+
+
 def change_stream(
     spark: SparkSession, table_dir: str, schema: T.StructType, max_files_per_trigger: int
 ) -> DataFrame:

@@ -31,11 +31,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motormart.operators.dedupe import latest_per_key
 from motormart.plans import facts as FX
 from motormart.plans import staging as STG
 from motormart.sources.schemas import TOTAL
-from motormart.streaming.changelog import BATCH, change_stream, read_log, write_batch
+from motormart.streaming.changelog import BATCH, change_stream, current_rows, read_log, write_batch
 from motormart.streaming.silver import log_schema, read_lines_of_orders, read_silver
 
 DEFAULT_FILES_PER_TRIGGER = 500
@@ -85,13 +84,6 @@ MEASURES = tuple(
 )
 
 
-def _current(log: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Rows of the latest batch per key that are not deletions, in ``schema`` order."""
-    payload = [c for c in log.columns if c not in keys and c != BATCH]
-    newest = latest_per_key(log, keys, [F.col(BATCH)], payload)
-    return newest.where(~F.col("deleted")).select(*schema.fieldNames())
-
-
 def read_orders_fact(
     spark: SparkSession, fact_dir: str, before_batch: int | None = None, keys: DataFrame | None = None
 ) -> DataFrame:
@@ -104,13 +96,14 @@ def read_orders_fact(
         log = log.where(F.col(BATCH) < before_batch)
     if keys is not None:
         log = log.join(keys, "order_id", "left_semi")
-    return _current(log, ["order_id"], ORDERS_FACT_SCHEMA)
+    return current_rows(log, ["order_id"], ORDERS_FACT_SCHEMA)
 
 
 def read_store_sales_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
     """The incrementally kept store-day fact."""
-    return _current(read_log(spark, fact_dir, STORE_SALES_FACT_LOG), ["store_id", "full_date"],
-                    STORE_SALES_FACT_SCHEMA)
+    return current_rows(
+        read_log(spark, fact_dir, STORE_SALES_FACT_LOG), ["store_id", "full_date"], STORE_SALES_FACT_SCHEMA
+    )
 
 
 # Order fact ---------------------------------------------------------------------------
