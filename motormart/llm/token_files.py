@@ -240,4 +240,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.parquet(f"{folder}/files").select(
         "file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start")
     )
-    return files.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A stated number of partitions, as adaptive execution would join so small rows into one task.
+    return files.repartition(max(files.count(), 1), "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
