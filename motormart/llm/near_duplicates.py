@@ -7,8 +7,11 @@
    draw the same one with the probability of their weighted Jaccard similarity.
    Documents with the same words are one from here on.
 3. Bands of draws bring similar documents together. Within a band each document
-   is linked with a few others that share most draws, not with all.
-4. Links are verified on the whole texts by weighted Jaccard similarity, and what
+   is first linked with a few others that share most draws, which joins large
+   groups at little cost.
+4. Then all documents of a band that are not in the same group yet are compared,
+   in blocks, so that one that resembles a single other is found in any crowd.
+5. Links are verified on the whole texts by weighted Jaccard similarity, and what
    is connected is a group.
 """
 
@@ -19,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motormart.llm import hashing
@@ -34,6 +37,13 @@ BANDS, ROWS = 10, 3
 RARITY = 0.25
 #: Draws for a feature come from a table with this many rows, by the feature's hash.
 TABLE = 1 << 14
+#: Texts that are alike enough share this part of their draws with near certainty.
+LEAST_SHARED = 0.45
+#: All texts of a band are compared in blocks of this many.
+BLOCK = 256
+BLOCKS = pa.schema(
+    [("docs", pa.list_(pa.int64())), ("band", pa.int64()), ("place", pa.int32()), ("block", pa.int64()), ("lowest", pa.int64()), ("highest", pa.int64()), ("data", pa.binary())]
+)
 
 
 def document_frequencies(content: DataFrame) -> np.ndarray:
@@ -130,7 +140,7 @@ def signatures(content: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def link_group(drawn: np.ndarray, turn: int, most: int = 256) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of texts in one band to verify, a few for each text.
+    """Pairs of texts in one band to verify first, a few for each text.
 
     The texts that agree most with the commonest draws are likely originals: each
     text is paired with the best of 8 of them. Then texts are sorted by their draws
@@ -157,8 +167,7 @@ def link_group(drawn: np.ndarray, turn: int, most: int = 256) -> tuple[np.ndarra
             b.append(part[best])
             agree[np.arange(len(part)), best] = -1
     a, b = np.concatenate(a), np.concatenate(b)
-    # Texts that are alike enough share half of their draws with near certainty.
-    return tuple(x[(a != b) & ((drawn[a] == drawn[b]).mean(axis=1) >= 0.45)] for x in (a, b))
+    return tuple(x[(a != b) & ((drawn[a] == drawn[b]).mean(axis=1) >= LEAST_SHARED)] for x in (a, b))
 
 
 def _link_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,18 +200,20 @@ def _link_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def band_keys() -> Column:
+    """A hash of each band of a text's draws."""
+    return F.array(*[F.xxhash64(F.lit(i), F.substring("drawn", 4 * ROWS * i + 1, 4 * ROWS)) for i in range(BANDS)])
+
+
 def candidate_links(texts: DataFrame) -> DataFrame:
-    """Pairs a < b of texts that share a band of draws.
+    """Pairs a < b of texts that share a band of draws, a few for each text.
 
     Bands are sorted over all tasks, so that a band that many texts share is dealt
     over several. Where the order was cut, some texts of each part meet again.
     """
     spark = texts.sparkSession
     schema = "a long, b long, band long, drawn binary"
-    bands = F.explode(
-        F.array(*[F.xxhash64(F.lit(i), F.substring("drawn", 4 * ROWS * i + 1, 4 * ROWS)) for i in range(BANDS)])
-    )
-    rows = texts.select(bands.alias("band"), "doc_id", "drawn")
+    rows = texts.select(F.posexplode(band_keys()).alias("place", "band"), "doc_id", "drawn").drop("place")
     folder = new_folder(spark, "bands")
     rows.repartitionByRange("band", "doc_id").sortWithinPartitions("band", "doc_id").mapInArrow(_link_bands, schema).write.parquet(folder)
     first = spark.read.parquet(folder)
@@ -232,15 +243,124 @@ def verified_links(content: DataFrame, pairs: DataFrame, weights: np.ndarray, le
     return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(rows, "a long, b long")
 
 
+def open_texts(place: int, one: tuple[np.ndarray, ...], two: tuple[np.ndarray, ...]) -> list[int]:
+    """The doc_ids of two blocks of one band that have a likely partner in the other block, but in another group.
+
+    A block is its texts' doc_ids, groups and draws. Pairs that also share a band
+    before number ``place`` are left to that one.
+    """
+    (doc_one, group_one, drawn_one), (doc_two, group_two, drawn_two) = one, two
+    same = drawn_one[:, None, :] == drawn_two[None, :, :]
+    likely = (group_one[:, None] != group_two[None, :]) & (same.sum(axis=2, dtype=np.int16) >= LEAST_SHARED * same.shape[2])
+    for band in range(place):
+        likely &= ~same[:, :, band * ROWS : (band + 1) * ROWS].all(axis=2)
+    return np.union1d(doc_one[likely.any(axis=1)], doc_two[likely.any(axis=0)]).tolist()
+
+
+def _compare_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts to compare within each block of a sorted batch; blocks that may have others of their band come along."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        band, place, doc, group = (batch.column(c).to_numpy() for c in ("band", "place", "doc_id", "group"))
+        drawn = np.frombuffer(b"".join(batch.column("drawn").to_pylist()), dtype=np.uint32).reshape(batch.num_rows, -1)
+        cuts = [0, *(np.flatnonzero(band[1:] != band[:-1]) + 1), len(band)]
+        out = []
+        for begin, end in zip(cuts, cuts[1:], strict=False):
+            for at in range(begin, end, BLOCK):
+                part = slice(at, min(at + BLOCK, end))
+                block = doc[part], group[part], drawn[part]
+                lowest, highest = int(group[part].min()), int(group[part].max())
+                found = open_texts(int(place[at]), block, block) if lowest < highest else []
+                if found:
+                    out.append({"docs": found})
+                if begin == 0 or end == len(band) or end - begin > BLOCK:
+                    data = b"".join(x.tobytes() for x in block)
+                    out.append({"band": int(band[at]), "place": int(place[at]), "block": int(doc[at]), "lowest": lowest, "highest": highest, "data": data})
+        yield pa.RecordBatch.from_pylist(out, schema=BLOCKS)
+
+
+def _compare_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts to compare between two blocks of the same band."""
+    width = 16 + 4 * BANDS * ROWS
+
+    def block(data: bytes) -> tuple[np.ndarray, ...]:
+        n = len(data) // width
+        ids = np.frombuffer(data, dtype=np.int64, count=2 * n)
+        return ids[:n], ids[n:], np.frombuffer(data, dtype=np.uint32, offset=16 * n).reshape(n, -1)
+
+    for batch in batches:
+        found = [open_texts(r["place"], block(r["one"]), block(r["two"])) for r in batch.to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array([f for f in found if f], pa.list_(pa.int64()))], names=["docs"])
+
+
+def texts_to_compare(texts: DataFrame) -> DataFrame:
+    """Sets of doc_ids that hold every likely pair of texts that share a band, but not a group yet.
+
+    ``texts`` has doc_id, group and drawn. Each band is cut into blocks of texts, and
+    each block meets itself and all others of its band, except where both hold
+    one and the same group.
+    """
+    spark = texts.sparkSession
+    rows = texts.select(F.posexplode(band_keys()).alias("place", "band"), "doc_id", "group", "drawn")
+    folder = new_folder(spark, "blocks")
+    schema = "docs array<long>, band long, place int, block long, lowest long, highest long, data binary"
+    order = ("band", "group", "doc_id")
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_bands, schema).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    blocks = found.where("data is not null")
+    one, two = (blocks.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("block", "lowest", "highest")]) for side in ("one", "two"))
+    meet = one.join(two, "band").where("block_one < block_two and least(lowest_one, lowest_two) < greatest(highest_one, highest_two)")
+    pairs = (
+        meet.select("band", "block_one", "block_two")
+        .join(blocks.select("band", "place", F.col("block").alias("block_one"), F.col("data").alias("one")), ["band", "block_one"])
+        .join(blocks.select("band", F.col("block").alias("block_two"), F.col("data").alias("two")), ["band", "block_two"])
+    )
+    between = pairs.select("place", "one", "two").mapInArrow(_compare_blocks, "docs array<long>")
+    return found.where("docs is not null").select("docs").unionByName(between).distinct()
+
+
+def similarities(features: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text its weighted Jaccard similarity with all texts; each must have a shingle."""
+    distinct, place = np.unique(features, return_inverse=True)
+    total = np.add.reduceat(weights, starts[:-1])
+    own = np.zeros(len(distinct), dtype=weights.dtype)
+    for i, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
+        own[place[a:b]] = weights[a:b]
+        shared = np.add.reduceat(np.minimum(weights, own[place]), starts[:-1])
+        own[place[a:b]] = 0
+        yield shared / (total + total[i] - shared)
+
+
+def links_between_groups(content: DataFrame, texts: DataFrame, sets: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """Pairs a, b of groups that are connected by texts of one set with a similarity of ``least`` or more."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        parts = [weigh(batch.column("content").to_pylist(), weights) for batch in hashing.small_batches(rows.to_batches(), "content")]
+        features, weight = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+        sizes = np.concatenate([np.diff(p[2]) for p in parts])
+        group = rows.column("group").to_numpy()[sizes > 0]
+        joined, links = group.copy(), []
+        for i, alike in enumerate(similarities(features, weight, np.cumsum([0, *sizes[sizes > 0]]))):
+            for j in np.flatnonzero((alike >= least) & (joined != joined[i])):
+                if joined[j] != joined[i]:
+                    links.append((group[i], group[j]))
+                    joined[joined == joined[j]] = joined[i]
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    members = sets.select(F.xxhash64("docs").alias("set"), F.explode("docs").alias("doc_id")).join(texts.select("doc_id", "group").distinct(), "doc_id")
+    return members.join(content, "doc_id").select("set", "group", "content").groupBy("set").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     """Each document with the group of documents that it nearly equals, directly or through others.
 
     ``documents`` has doc_id and text. Texts are compared by shingles of five
-    words, without regard to case and white space. Returns doc_id, group_id (the
-    smallest doc_id of the group) and n_links (verified links of the document's
-    text with different texts). A null text or one without words is a group of its
-    own. Rows without doc_id are left out, and rows that share a doc_id are in the
-    same group. Other columns are ignored.
+    words, without regard to case and white space. Returns doc_id and group_id (the
+    smallest doc_id of the group). A null text or one without words is a group of
+    its own. Rows without doc_id are left out, and rows that share a doc_id are in
+    the same group. Other columns are ignored.
     """
     spark = documents.sparkSession
     content = plain_texts(documents)
@@ -250,20 +370,22 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8) -
     signed = spark.read.parquet(folder)
     texts = signed.groupBy("one", "two").agg(F.min(F.struct("doc_id", "drawn")).alias("first")).select("one", "two", "first.*")
     links_at = new_folder(spark, "links")
-    verified_links(content, candidate_links(texts), weights, least_similarity).distinct().write.parquet(links_at)
-    links = spark.read.parquet(links_at)
-    groups = connected_components(links)
-    counts = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n_links"))
-    by_text = (
-        texts.join(groups, F.col("doc_id") == F.col("id"), "left")
-        .join(counts, F.col("doc_id") == F.col("a"), "left")
-        .select("one", "two", F.coalesce("component", "doc_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
-    members = signed.join(by_text, ["one", "two"]).groupBy("doc_id").agg(F.min("group_id").alias("group_id"), F.max("n_links").alias("n_links"))
+    verified_links(content, candidate_links(texts), weights, least_similarity).write.parquet(links_at)
+    first = connected_components(spark.read.parquet(links_at))
+    grouped_at = new_folder(spark, "grouped")
+    texts.join(first, F.col("doc_id") == F.col("id"), "left").select(
+        "one", "two", "doc_id", "drawn", F.coalesce("component", "doc_id").alias("group")
+    ).write.parquet(grouped_at)
+    grouped = spark.read.parquet(grouped_at)
+    between_at = new_folder(spark, "links")
+    links_between_groups(content, grouped, texts_to_compare(grouped), weights, least_similarity).write.parquet(between_at)
+    last = connected_components(spark.read.parquet(between_at))
+    by_text = grouped.join(last, F.col("group") == F.col("id"), "left").select("one", "two", F.coalesce("component", "group").alias("group_id"))
+    members = signed.join(by_text, ["one", "two"]).groupBy("doc_id").agg(F.min("group_id").alias("group_id"))
     return (
         documents.where("doc_id is not null")
         .select(F.col("doc_id").cast("long"))
         .distinct()
         .join(members, "doc_id", "left")
-        .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        .select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
     )

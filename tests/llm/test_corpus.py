@@ -110,6 +110,20 @@ def test_near_copies_share_a_group(spark):
     assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5, 6: 6, 7: 7, 8: 8}
 
 
+@pytest.mark.parametrize("rows_per_batch", [10_000])
+def test_only_partner_is_found_among_pages_of_one_template(spark, rows_per_batch):
+    template, pages = made_up_text(70, 204), 240
+    texts = [f"{template} {made_up_text(1000 + i % (pages // 2), 16)} {made_up_text(2000 + i, 14)}" for i in range(pages)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows_per_batch)
+    try:
+        found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {r.doc_id: r.group_id for r in found} == {i: i % (pages // 2) for i in range(pages)}
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = made_up_text(60, 30).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
