@@ -110,7 +110,7 @@ def test_near_copies_share_a_group(spark):
     assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 5, 6: 6, 7: 7, 8: 8}
 
 
-@pytest.mark.parametrize("rows_per_batch", [10_000])
+@pytest.mark.parametrize("rows_per_batch", [10_000, 40])
 def test_only_partner_is_found_among_pages_of_one_template(spark, rows_per_batch):
     template, pages = made_up_text(70, 204), 240
     texts = [f"{template} {made_up_text(1000 + i % (pages // 2), 16)} {made_up_text(2000 + i, 14)}" for i in range(pages)]
