@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from motormart.llm import hashing
 from motormart.llm.byte_dedup import cover_repeats, remove_repeated_strings
 from motormart.llm.chat_format import format_conversations, parse_conversations
@@ -124,6 +125,13 @@ def test_only_partner_is_found_among_pages_of_one_template(spark, rows_per_batch
     assert {r.doc_id: r.group_id for r in found} == {i: i % (pages // 2) for i in range(pages)}
 
 
+def test_one_row_of_each_group_is_kept_without_unique_ids(spark):
+    one, two, three = (made_up_text(i, 60) for i in (80, 81, 82))
+    rows = [(5, one), (3, one), (3, one), (None, one), (None, two), (None, two), (7, three), (7, None)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, one), (None, two), (7, three), (7, None)], key=str)
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = made_up_text(60, 30).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
