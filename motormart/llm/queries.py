@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from motormart.llm.byte_dedup import remove_repeated_strings
 from motormart.llm.decontamination import find_contaminated
+from motormart.llm.filter_audit import audit_filters
+from motormart.llm.hash_tree import digest_of, joined_digests, table_tree
 from motormart.llm.license_scan import find_licenses
 from motormart.llm.line_quality import Model, quality_score, train_quality_model
 from motormart.llm.near_duplicates import near_duplicate_groups
@@ -101,3 +103,23 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a license notice, with the licenses."""
     return find_licenses(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from the documents of each language, in every order of the filters."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest and proof in the tree over all documents, and whether a copy with some lengths altered still holds.
+
+    In about one document of seven the copy counts a character too many.
+    """
+    documents = table(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    n_chars = F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf, version = (digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text")) for n in (F.col("n_chars"), n_chars))
+    return table_tree(documents, leaf, version).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(joined_digests(F.col("path")).cast("binary"), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"), (F.col("version_root") == F.col("root")).alias("verified"),
+    )
