@@ -15,6 +15,7 @@ from motormart.llm.byte_dedup import remove_repeated_strings
 from motormart.llm.decontamination import find_contaminated
 from motormart.llm.filter_audit import audit_filters
 from motormart.llm.hash_tree import digest_of, joined_digests, table_tree
+from motormart.llm.language_id import language_of, train_language_model
 from motormart.llm.license_scan import find_licenses
 from motormart.llm.line_quality import Model, quality_score, train_quality_model
 from motormart.llm.near_duplicates import near_duplicate_groups
@@ -25,6 +26,8 @@ from motormart.llm.vector_search import best_inner_products
 from motormart.sources.workspace import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
+#: Word pieces of many languages.
+PIECES = "byte_bpe_multi_50k.tiktoken"
 #: Documents from this score on count as good.
 GOOD_SCORE = 0.3
 
@@ -105,6 +108,15 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return find_licenses(table(spark, folder, "documents"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language as its text tells it, by a model that learns from four fifths of the documents."""
+    documents = table(spark, folder, "documents")
+    predict = language_of(train_language_model(documents.where(~F.coalesce(held_out(), F.lit(False))), os.path.join(os.environ["TOKENIZER_DIR"], PIECES)))
+    return documents.select("doc_id", held_out().alias("held_out"), predict(F.col("text")).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five filters removes from the documents of each language, in every order of the filters."""
     return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
