@@ -13,9 +13,10 @@ backward passes tell how often each piece is used in the words of a language.
 from __future__ import annotations
 
 import base64
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -136,23 +137,34 @@ def piece_uses(words: list[str], counts: np.ndarray, languages: np.ndarray, mode
     return np.bincount(lattice.piece * width + languages[word], uses, len(model.chances) * width)
 
 
-def language_scores(texts: list[str | None], model: Model) -> tuple[list[str], np.ndarray]:
-    """The likeliest language of each text, and how likely it is."""
-    names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-    counts = [Counter(words_of(t or "")) for t in texts]
-    index = {w: i for i, w in enumerate(dict.fromkeys(w for c in counts for w in c))}
-    spoken = [i for i, c in enumerate(counts) if c]
-    if not spoken or not model.languages:
+class Reader:
+    """Scores texts, and remembers the words it has seen; it forgets them all once they are more than ``most_words``."""
+
+    def __init__(self, model: Model, most_words: int = 200_000) -> None:
+        self.model, self.most_words = model, most_words
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.scores = np.zeros((0, len(self.model.languages)))
+
+    def read(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each text, and how likely it is."""
+        names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        if not self.model.languages:
+            return names, scores
+        if len(self.numbers) > self.most_words:
+            self.forget()
+        found = [np.fromiter(map(self.numbers.__getitem__, words_of(t or "")), dtype=np.int64) for t in texts]
+        new = list(islice(self.numbers, len(self.scores), None))
+        if new:
+            self.scores = np.concatenate((self.scores, word_scores(new, self.model)))
+        for i, words in enumerate(found):
+            if len(words):
+                total = self.scores[words].sum(axis=0) + self.model.shares
+                best = total.argmax()
+                names[i], scores[i] = self.model.languages[best], 1 / np.exp(total - total[best]).sum()
         return names, scores
-    word = np.fromiter((index[w] for i in spoken for w in counts[i]), dtype=np.int64)
-    times = np.fromiter((n for i in spoken for n in counts[i].values()), dtype=np.float64)
-    bounds = np.cumsum([0, *(len(counts[i]) for i in spoken)])[:-1]
-    total = np.add.reduceat(word_scores(list(index), model)[word] * times[:, None], bounds) + model.shares
-    best = total.argmax(axis=1)
-    scores[spoken] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-    for i, language in zip(spoken, best, strict=True):
-        names[i] = model.languages[language]
-    return names, scores
 
 
 def train_language_model(documents: DataFrame, vocabulary: str, most_documents: int = 2000, rounds: int = 4) -> Model:
@@ -214,9 +226,11 @@ def language_of(model: Model) -> Callable[[Column], Column]:
     """
 
     @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        found = [language_scores(part.column("text").to_pylist(), model) for part in hashing.small_batches([batch], "text", 4 << 20)]
-        return pd.DataFrame({"lang": [name for names, _ in found for name in names], "score": np.concatenate([np.zeros(0), *(s for _, s in found)])})
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        reader = Reader(model)
+        for texts in batches:
+            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+            found = [reader.read(part.column("text").to_pylist()) for part in hashing.small_batches([batch], "text")]
+            yield pd.DataFrame({"lang": [name for names, _ in found for name in names], "score": np.concatenate([np.zeros(0), *(s for _, s in found)])})
 
     return predict
