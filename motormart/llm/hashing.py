@@ -85,8 +85,11 @@ def words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return stretch(running(BYTE_VALUES[data]), start, end), bounds
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows again, in batches whose texts hold about ``most_bytes`` together; one long text is a batch of its own."""
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """The rows again, in batches whose texts hold about ``most_bytes`` together; one long text is a batch of its own.
+
+    Worker processes live on for other tasks, so Arrow gives the memory of past batches back in the end.
+    """
     for batch in batches:
         sizes = np.array([0 if v is None else v for v in pc.binary_length(batch.column(column)).to_pylist()], dtype=np.int64)
         group = np.cumsum(sizes) // most_bytes
@@ -94,3 +97,4 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, most_bytes: in
         for a, b in zip(cuts, cuts[1:], strict=False):
             if b > a:
                 yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()

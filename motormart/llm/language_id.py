@@ -187,7 +187,7 @@ def train_language_model(documents: DataFrame, vocabulary: str, most_documents:
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in hashing.small_batches([batch], "text"):
+            for part in hashing.small_batches([batch], "text", 1 << 20):
                 found = Counter()
                 for name, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist(), strict=True):
                     found.update((name, w) for w in words_of(text or ""))
@@ -230,7 +230,7 @@ def language_of(model: Model) -> Callable[[Column], Column]:
         reader = Reader(model)
         for texts in batches:
             batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-            found = [reader.read(part.column("text").to_pylist()) for part in hashing.small_batches([batch], "text")]
+            found = [reader.read(part.column("text").to_pylist()) for part in hashing.small_batches([batch], "text", 1 << 20)]
             yield pd.DataFrame({"lang": [name for names, _ in found for name in names], "score": np.concatenate([np.zeros(0), *(s for _, s in found)])})
 
     return predict

@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motormart.llm import hashing
@@ -41,6 +41,8 @@ TABLE = 1 << 14
 LEAST_SHARED = 0.45
 #: All texts of a band are compared in blocks of this many.
 BLOCK = 256
+#: Texts that hold more together than twice these bytes are never compared in one task.
+MOST_BYTES = 2 << 20
 BLOCKS = pa.schema(
     [("docs", pa.list_(pa.int64())), ("band", pa.int64()), ("place", pa.int32()), ("block", pa.int64()), ("lowest", pa.int64()), ("highest", pa.int64()), ("data", pa.binary())]
 )
@@ -122,7 +124,7 @@ def draw(features: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.nd
 
 
 def signatures(content: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Each text's draws, and a 128-bit hash of its words; texts without words are left out."""
+    """Each text's draws, its size in bytes and a 128-bit hash of its words; texts without words are left out."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in hashing.small_batches(batches, "content"):
@@ -132,11 +134,14 @@ def signatures(content: DataFrame, weights: np.ndarray) -> DataFrame:
             drawn = draw(*weigh(texts, weights))
             keep = np.flatnonzero(np.diff(bounds))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(keep)), pa.array(one[keep]), pa.array(two[keep]), pa.array([drawn[i].tobytes() for i in keep], pa.binary())],
-                names=["doc_id", "one", "two", "drawn"],
+                [
+                    batch.column("doc_id").take(pa.array(keep)), pa.array(one[keep]), pa.array(two[keep]),
+                    pa.array([drawn[i].tobytes() for i in keep], pa.binary()), pa.array([len(texts[i]) for i in keep], pa.int64()),
+                ],
+                names=["doc_id", "one", "two", "drawn", "size"],
             )
 
-    return content.mapInArrow(rows, "doc_id long, one long, two long, drawn binary")
+    return content.mapInArrow(rows, "doc_id long, one long, two long, drawn binary, size long")
 
 
 def link_group(drawn: np.ndarray, turn: int, most: int = 256) -> tuple[np.ndarray, np.ndarray]:
@@ -333,7 +338,10 @@ def similarities(features: np.ndarray, weights: np.ndarray, starts: np.ndarray)
 
 
 def links_between_groups(content: DataFrame, texts: DataFrame, sets: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
-    """Pairs a, b of groups that are connected by texts of one set with a similarity of ``least`` or more."""
+    """Pairs a, b of groups that are connected by texts of one set with a similarity of ``least`` or more.
+
+    A set with long texts is cut into parts of about ``MOST_BYTES``, and each two parts meet in a task.
+    """
 
     def compare(rows: pa.Table) -> pa.Table:
         parts = [weigh(batch.column("content").to_pylist(), weights) for batch in hashing.small_batches(rows.to_batches(), "content")]
@@ -349,8 +357,18 @@ def links_between_groups(content: DataFrame, texts: DataFrame, sets: DataFrame,
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    members = sets.select(F.xxhash64("docs").alias("set"), F.explode("docs").alias("doc_id")).join(texts.select("doc_id", "group").distinct(), "doc_id")
-    return members.join(content, "doc_id").select("set", "group", "content").groupBy("set").applyInArrow(compare, "a long, b long")
+    members = sets.select(F.xxhash64("docs").alias("set"), F.explode("docs").alias("doc_id")).join(texts.select("doc_id", "group", "size").distinct(), "doc_id")
+    of_set = Window.partitionBy("set")
+    part = F.floor(F.sum(F.least("size", F.lit(MOST_BYTES))).over(of_set.orderBy("doc_id")) / MOST_BYTES)
+    parted = members.withColumn("part", part).withColumn("last", F.max("part").over(of_set))
+    meet = parted.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last"))).where("last = 0 or other <> part")
+    return (
+        meet.select("set", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "doc_id", "group")
+        .join(content, "doc_id")
+        .select("set", "low", "high", "group", "content")
+        .groupBy("set", "low", "high")
+        .applyInArrow(compare, "a long, b long")
+    )
 
 
 def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8) -> DataFrame:
@@ -368,13 +386,13 @@ def near_duplicate_groups(documents: DataFrame, least_similarity: float = 0.8) -
     folder = new_folder(spark, "signatures")
     signatures(content, weights).write.parquet(folder)
     signed = spark.read.parquet(folder)
-    texts = signed.groupBy("one", "two").agg(F.min(F.struct("doc_id", "drawn")).alias("first")).select("one", "two", "first.*")
+    texts = signed.groupBy("one", "two").agg(F.min(F.struct("doc_id", "drawn", "size")).alias("first")).select("one", "two", "first.*")
     links_at = new_folder(spark, "links")
     verified_links(content, candidate_links(texts), weights, least_similarity).write.parquet(links_at)
     first = connected_components(spark.read.parquet(links_at))
     grouped_at = new_folder(spark, "grouped")
     texts.join(first, F.col("doc_id") == F.col("id"), "left").select(
-        "one", "two", "doc_id", "drawn", F.coalesce("component", "doc_id").alias("group")
+        "one", "two", "doc_id", "drawn", "size", F.coalesce("component", "doc_id").alias("group")
     ).write.parquet(grouped_at)
     grouped = spark.read.parquet(grouped_at)
     between_at = new_folder(spark, "links")

@@ -16,7 +16,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from typing import BinaryIO
 
 import numpy as np
@@ -46,10 +46,11 @@ class WordEncoder:
     For a tokenizer that ignores case, drops white space and takes letters and
     punctuation apart before anything else, a text's ids are those of its words in
     a row. Most words of a corpus repeat, so few are encoded. About ``most_words``
-    are remembered.
+    are remembered, and between tasks only the first ``kept_words``: common words come
+    early, and rare ones would fill a worker that does other work by then.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 1_000_000, kept_words: int = 200_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -57,12 +58,12 @@ class WordEncoder:
         # Lower-case ASCII words are in normal form already.
         self.plain = Tokenizer.from_str(tokenizer_json)
         self.plain.normalizer = normalizers.Sequence([])
-        self.most_words = most_words
+        self.most_words, self.kept_words = most_words, kept_words
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if len(self.known) > self.most_words:
-            self.known.clear()
+            self.forget_rare()
         # The names of special tokens keep their case.
         split = [(t if b"<|" in t else t.lower()).replace(b"\n", b" ").split(b" ") for t in texts]
         found = [list(map(self.known.get, words)) for words in split]
@@ -73,6 +74,10 @@ class WordEncoder:
             for words, ids in zip(split, found, strict=True)
         ]
 
+    def forget_rare(self) -> None:
+        """Keep only the words learnt first."""
+        self.known = dict(islice(self.known.items(), self.kept_words))
+
     def learn(self, words: set[bytes]) -> None:
         """Find the ids of new words."""
         # A stop or comma after a letter is a token of its own.
@@ -195,6 +200,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
                     tokens += len(ids) // 4 + 1
             frames.add(np.array(doc_ids, dtype="<i8").tobytes())
             frames.finish()
+        encoder.forget_rare()
         if doc_ids:
             yield pa.RecordBatch.from_pylist(
                 [{"file": os.path.basename(path), "first_doc": doc_ids[0], "n_documents": len(doc_ids), "n_tokens": tokens}]
