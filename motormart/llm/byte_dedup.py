@@ -123,8 +123,8 @@ def remove_repeated_strings(documents: DataFrame, least_bytes: int = 100) -> Dat
     Returns doc_id, content (the bytes that stay; a cut may fall inside a
     character), n_bytes, n_removed and n_spans (removed runs). A null text counts
     as empty. A row without doc_id keeps its whole text and is no source for
-    others; rows that share a doc_id are each judged as that document. Other
-    columns are ignored.
+    others; rows that share a doc_id are documents of their own, one after the other
+    in the order of their texts. Other columns are ignored.
     """
     content = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("content"))
     spans = repeated_spans(content, hashing.text_bytes, cover_repeats, length=least_bytes, gram=max(1, least_bytes // 5), unit="uint8")

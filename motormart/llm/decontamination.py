@@ -9,6 +9,8 @@ compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from motormart.llm.shingles import plain_texts
 
 #: Places that count are 1. Whatever the places of three replaced words among fifteen, most often one mask avoids them.
 MASKS = ("111011", "1101011", "110010011", "1010001101")
+#: Items of fewer words have masks of their own length, which ignore as many words as may be replaced.
+SHORT = 10
 #: Benchmark text that is held at once; a larger benchmark is taken in several parts.
 MOST_BYTES = 16 << 20
 
@@ -33,17 +37,28 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return hashing.mix(out)
 
 
+def short_masks(length: int, share: float) -> list[str]:
+    """Masks over a whole short item, one for each choice of the words that may be replaced."""
+    ignored = length - ceil(share * length - 1e-9)
+    return ["".join("0" if i in places else "1" for i in range(length)) for places in combinations(range(length), ignored)]
+
+
 class Benchmark:
-    """A part of the benchmark with an index of its seeds."""
+    """A part of the benchmark with an index of its seeds, for passages that agree in a ``share`` of their words."""
 
-    def __init__(self, items: list[tuple[int, bytes]]):
+    def __init__(self, items: list[tuple[int, bytes]], share: float):
         self.ids = np.array([i for i, _ in items], dtype=np.int64)
         self.words, self.bounds = hashing.words([text for _, text in items])
         places, keys = [], []
-        item = np.repeat(np.arange(len(items)), np.diff(self.bounds))
-        for mask in MASKS:
+        length = np.diff(self.bounds)
+        item = np.repeat(np.arange(len(items)), length)
+        short = [int(n) for n in np.unique(length[(length > 0) & (length < SHORT)])]
+        self.masks = [(mask, 0) for mask in MASKS] + [(mask, n) for n in short for mask in short_masks(n, share)]
+        for mask, only in self.masks:
             found = seeds(self.words, mask)
-            inside = np.flatnonzero(item[: len(found)] == item[len(mask) - 1 :][: len(found)])
+            of = length[item[: len(found)]]
+            fits = item[: len(found)] == item[len(mask) - 1 :][: len(found)]
+            inside = np.flatnonzero(fits & ((of == only) if only else (of >= SHORT)))
             places.append(inside)
             keys.append(found[inside])
         keys, places = np.concatenate(keys), np.concatenate(places)
@@ -58,7 +73,7 @@ class Benchmark:
         if not len(self.keys):
             return
         starts, sources = [], []
-        for mask in MASKS:
+        for mask, _ in self.masks:
             found = seeds(words, mask)
             hit = np.flatnonzero(self.maybe[found >> np.uint64(42)])
             first, last = (np.searchsorted(self.keys, found[hit], side=s) for s in ("left", "right"))
@@ -84,8 +99,7 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, passage: int =
 
     A passage is ``passage`` consecutive words, or the whole item if that is
     shorter, of which a ``share`` stands at the same places in the document.
-    Words are compared without regard to case. Items of fewer words than the
-    shortest mask are found by no seed.
+    Words are compared without regard to case.
 
     ``documents`` has doc_id and text, ``benchmark`` has item_id and text. Returns
     doc_id, contaminated and item_ids (ascending). A null or empty text holds
@@ -100,7 +114,7 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, passage: int =
     content = plain_texts(documents)
     hits = None
     for part in range(parts):
-        held = Benchmark([tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "content"), F.lit(parts)) == part).collect()])
+        held = Benchmark([tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "content"), F.lit(parts)) == part).collect()], share)
         shared = documents.sparkSession.sparkContext.broadcast(held)
 
         def rows(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

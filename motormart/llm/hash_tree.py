@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motormart.llm.places import numbered
 from motormart.sources.workspace import new_folder
 
 #: A block has 2 ** BLOCK_LEVELS leaves.
@@ -120,25 +121,6 @@ def go_on(below: DataFrame, above: DataFrame, same: Column) -> DataFrame:
     )
 
 
-def numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """The rows with their place in the order (from 0) as ``place``, without sorting them in one task.
-
-    Rows are written in sorted parts, so that places stay the same for every use.
-    """
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "sorted")
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()).write.parquet(folder)
-    # The upper bits of the id are the part's number, the lower 33 count its rows.
-    written = spark.read.parquet(folder).withColumn("_part", F.shiftright("_id", 33))
-    parts = {r["_part"]: r["n"] for r in written.groupBy("_part").agg(F.count("*").alias("n")).collect()}
-    before, total = [], 0
-    for part in sorted(parts):
-        before.append((part, total))
-        total += parts[part]
-    starts = spark.createDataFrame(before, "_part long, _before long")
-    place = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    return written.join(F.broadcast(starts), "_part").withColumn("place", place).drop("_id", "_part", "_before")
-
-
 def table_tree(rows: DataFrame, leaf: Column, version: Column, group: str = "lang", key: str = "doc_id", block_levels: int = BLOCK_LEVELS) -> DataFrame:
     """Build the tree of a table, and for every row the version of it in which the row has another digest.
 

@@ -72,8 +72,8 @@ def remove_repeated_passages(documents: DataFrame, least_words: int = 20) -> Dat
 
     Returns doc_id, text (the words that stay, joined by one space), n_words and
     n_removed. A null text counts as empty. A row without doc_id keeps its whole
-    text and is no source for others; rows that share a doc_id are each judged as
-    that document. Other columns are ignored.
+    text and is no source for others; rows that share a doc_id are documents
+    of their own, one after the other in the order of their texts. Other columns are ignored.
     """
     content = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("content"))
     spans = repeated_spans(content, hashing.words, parse_block, length=least_words, gram=max(1, least_words * 2 // 5), unit="uint64")

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motormart.llm import hashing
+from motormart.llm.places import numbered
 from motormart.sources.workspace import new_folder
 
 #: Texts to their units (bytes, or 64-bit word hashes), and where each text's units begin.
@@ -256,18 +257,30 @@ def settle_singly(phrases: DataFrame, length: int, unit: str) -> DataFrame:
     )
 
 
+def without_spans(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("spans", F.lit(None).cast("array<struct<start: bigint, stop: bigint>>"))
+
+
 def repeated_spans(
     documents: DataFrame, encode: Encode, compare: Compare, *, length: int, gram: int, unit: str, most_phrases: int = 4096
 ) -> DataFrame:
     """Each document with its spans covered by a stretch of ``length`` units that also starts earlier in the corpus.
 
     ``documents`` has doc_id and content (binary). Earlier means a smaller doc_id,
-    or the same document and an earlier start. Returns doc_id, content and
-    ``spans``, an array of (start, stop) that may overlap, null without any. A row
-    without id or content has no stretches and is returned as it is.
+    or the same document and an earlier start. Rows that share a doc_id are
+    documents of their own, one after the other in the order of their content.
+    Returns doc_id, content and ``spans``, an array of (start, stop) that may overlap,
+    null without any. A row without id or content has no stretches and is returned
+    as it is.
     """
     documents = documents.select("doc_id", "content")
     known = documents.where("doc_id is not null")
+    if not known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        placed = numbered(known, "doc_id", "content")
+        rows = placed.select(F.col("place").alias("doc_id"), "content")
+        spans = repeated_spans(rows, encode, compare, length=length, gram=gram, unit=unit, most_phrases=most_phrases)
+        found = spans.select(F.col("doc_id").alias("place"), "content", "spans").join(placed.select("place", "doc_id"), "place")
+        return found.select("doc_id", "content", "spans").unionByName(without_spans(documents.where("doc_id is null")))
     folder = new_folder(documents.sparkSession, "repeats")
     sort_out(anchors(known, encode, length, gram)).write.parquet(folder)
     found = documents.sparkSession.read.parquet(folder)
@@ -282,5 +295,4 @@ def repeated_spans(
         .unionByName(settle_singly(phrases.join(crowded, "key", "left_semi"), length, unit))
     )
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    rest = documents.where("doc_id is null").withColumn("spans", F.lit(None).cast(by_document.schema["spans"].dataType))
-    return known.join(by_document, "doc_id", "left").unionByName(rest)
+    return known.join(by_document, "doc_id", "left").unionByName(without_spans(documents.where("doc_id is null")))

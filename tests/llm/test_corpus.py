@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_one_of_each_group
+from corpus_pipeline import keep_one_of_each_group, keep_uncontaminated
 from motormart.llm import hashing
 from motormart.llm.byte_dedup import cover_repeats, remove_repeated_strings
 from motormart.llm.chat_format import format_conversations, parse_conversations
@@ -81,6 +81,21 @@ def test_crowded_phrases_give_the_same_spans(documents, encode, compare, unit, l
     assert covered(1) == covered(4096)
 
 
+def test_documents_that_share_an_id_are_judged_one_after_the_other(spark):
+    passage, own = made_up_text(30, 60), made_up_text(31, 80)
+    # In order of doc_id and text; the second one is shorter than the passage, the last one longer.
+    texts = sorted([(1, passage), (2, passage), (2, own), (2, passage), (3, own), (3, f"{passage} {own}"), (3, "one")], key=lambda r: (r[0], r[1].encode()))
+    rows = spark.createDataFrame([*texts, (None, passage), (2, None)], "doc_id long, text string")
+    for remove, length, encode, join, column in (
+        (remove_repeated_passages, 20, lambda t: t.split(), " ".join, "text"),
+        (remove_repeated_strings, 100, str.encode, lambda b: bytes(b).decode(errors="replace"), "content"),
+    ):
+        left = left_over(dict(enumerate(encode(t) for _, t in texts)), length)
+        expected = sorted([(d, join(left[i])) for i, (d, _) in enumerate(texts)] + [(0, passage), (2, "")])
+        found = [(r.doc_id or 0, r[column] if column == "text" else bytes(r[column]).decode(errors="replace")) for r in remove(rows).collect()]
+        assert sorted(found) == expected
+
+
 def test_operations_take_an_empty_table(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     for result in (remove_repeated_passages(none), remove_repeated_strings(none), near_duplicate_groups(none), mix_sources(none), find_licenses(none)):
@@ -103,6 +118,12 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found == expected
 
 
+def test_queries_that_share_an_id_have_answers_of_their_own(spark):
+    vectors = spark.createDataFrame([(5, [3, 0]), (5, [0, 3]), (6, [2, 0]), (6, [2, 0]), (7, [0, 1]), (8, [1, 1])], "vec_id long, vector array<long>")
+    found = best_inner_products(vectors, vectors.where("vec_id in (5, 6)"), k=2).orderBy("query_id", "rank", "vec_id").collect()
+    assert [tuple(r) for r in found] == [(5, 1, 6, 6), (5, 1, 7, 3), (5, 2, 6, 6), (5, 2, 8, 3), (6, 1, 5, 6), (6, 2, 6, 4)]
+
+
 def test_near_copies_share_a_group(spark):
     base = made_up_text(50, 200).split()
     near = [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in (20, 90, 150)]
@@ -132,6 +153,14 @@ def test_one_row_of_each_group_is_kept_without_unique_ids(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(3, one), (None, two), (7, three), (7, None)], key=str)
 
 
+def test_contaminated_rows_go_whatever_their_id(spark, tmp_path):
+    item, clean = made_up_text(65, 30), made_up_text(66, 50)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"file://{tmp_path}/benchmark.parquet")
+    rows = [(None, item, "x"), (4, f"{clean} {item}", "x"), (4, clean, "x"), (None, clean, "y"), (5, None, "z"), (6, "", "z")]
+    kept = keep_uncontaminated(spark, spark.createDataFrame(rows, "doc_id long, text string, item_ids string"), f"file://{tmp_path}").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows[2:], key=str)
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = made_up_text(60, 30).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
@@ -141,6 +170,21 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert found == {0: [7], 1: [], 2: [], 3: []}
 
 
+@pytest.mark.parametrize("length", [1, 2, 4, 5, 7, 9, 10])
+def test_short_benchmark_items_are_found(spark, length):
+    item, around = [f"item{i}" for i in range(length)], made_up_text(63, 40).split()
+    allowed = length - -(-8 * length // 10)
+
+    def text(replaced: set[int]) -> str:
+        return " ".join(around[:9] + ["other" if i in replaced else w for i, w in enumerate(item)] + around[9:])
+
+    texts = [text(set()), *(text({i}) for i in range(length)), text(set(range(allowed + 1))), " ".join(item[:-1]), " ".join(item)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, made_up_text(64, 30))], "item_id long, text string")
+    found = [r.item_ids for r in find_contaminated(documents, benchmark).orderBy("doc_id").collect()]
+    assert found == [[7], *([[7] if allowed else []] * length), [], [], [7]]
+
+
 def test_licenses_are_found_in_any_case(spark):
     texts = ["x\nReleased under the MIT license.\ny", "Licensed under the APACHE License, version 2.0!", "the license of the author is under review", None, ""]
     found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
