@@ -28,19 +28,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows get a key of their own, as a doc_id may be missing or repeated. They are
     written with it, so that it stays the same for each use.
     """
-    folder = new_folder(spark, "rows")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    folder, row = new_folder(spark, "rows"), "_row" + "_" * max(map(len, docs.columns))
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = groups.join(rows.select(row, "doc_id"), row).groupBy("group_id").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = find_contaminated(docs, queries.table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    """Documents without a passage of the benchmark.
+
+    Only the text counts, so texts are judged by a hash of their own: a doc_id may be missing or repeated.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_contaminated(texts, queries.table(spark, sf_dir, "benchmark")).where("contaminated")
+    return docs.alias("d").join(found.alias("f"), F.xxhash64("d.text") == F.col("f.doc_id"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of all documents, and where each document stands in them."""
+    """Token files of all documents, and where each document stands in them; rows without doc_id aren't written."""
     folder = new_folder(spark, "tokens")
     write_token_files(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
     return read_token_files(spark, folder)
