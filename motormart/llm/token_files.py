@@ -50,7 +50,7 @@ class WordEncoder:
     early, and rare ones would fill a worker that does other work by then.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 1_000_000, kept_words: int = 200_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 1_000_000, kept_words: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         suffix, vocabulary = self.tokenizer.model.end_of_word_suffix, self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
