@@ -7,10 +7,11 @@ files, versions or days rather than on raw rows of a hot key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +44,32 @@ def source_freshness(raw: Mapping[str, DataFrame], since: str = SINCE) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
+def landed_values(bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """What Bronze took in, per source and month of landing, to hold against what the sources say they sent.
+
+    CSV extracts lie in one folder per month (``2025-01``) below their source's; the
+    month is read from ``file_name``, since a copied file's own time says nothing. Counts
+    rows, fields that are NULL, fields of empty text, and characters in all fields together.
+    """
+    parts = []
+    for source, df in bronze.items():
+        fields = [F.col(c) for c in RAW_COLUMNS[source]]
+
+        def total(per_field: Callable[[Column], Column], fields: list[Column] = fields) -> Column:
+            return F.sum(reduce(operator.add, [F.coalesce(per_field(f).cast("bigint"), F.lit(0)) for f in fields]))
+
+        month = F.to_date(F.concat(F.regexp_extract("file_name", r"(\d{4}-\d{2})/[^/]*$", 1), F.lit("-01")))
+        parts.append(
+            df.groupBy(F.lit(source).alias("source"), month.alias("landing_month")).agg(
+                F.count(F.lit(1)).alias("row_count"),
+                total(F.isnull).alias("null_values"),
+                total(lambda f: f == "").alias("empty_values"),
+                total(F.char_length).alias("characters"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def landing_lag_by_source(raw: Mapping[str, DataFrame]) -> DataFrame:
     """How late events land, per source and landing month (UTC).
 

@@ -19,6 +19,14 @@ Landing files come in two forms. Parquet landing files carry the rows with
 their ``file_name`` and ``landed_at``, as stamped by the transfer that landed
 them. CSV extracts carry only the business columns (with a header); then
 ``file_name`` is the file's path and ``landed_at`` its modification time.
+
+CSV is read by RFC 4180: a quoted field may hold commas, line breaks and doubled
+quotes, and every character counts, white space and backslashes too. An empty field is NULL, a
+quoted empty one is empty text. A header or row that doesn't fit the declared
+columns fails the run before any row of its batch is appended, since fields that
+slip into their neighbour's column would go unnoticed in a table of text.
+As a line break may be part of a value, a file is read by one task, row by row;
+parallelism comes from the number of files.
 """
 
 from __future__ import annotations
@@ -30,6 +38,21 @@ from motormart.sources.schemas import RAW_COLUMNS, bronze_schema, extract_schema
 
 DEFAULT_FILES_PER_TRIGGER = 500
 
+#: How extracts are written: quotes are doubled, and an empty field is NULL while a quoted empty one is not.
+CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": "",
+    # Stands for an empty field while reading; as a control character it is no value of its own.
+    "nullValue": "\x00",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+}
+
 
 def landed_files(
     spark: SparkSession,
@@ -46,12 +69,7 @@ def landed_files(
     if landing_format == "parquet":
         return reader.schema(bronze_schema(source)).parquet(landing_dir)
     if landing_format == "csv":
-        rows = (
-            reader.schema(extract_schema(source))
-            .option("header", "true")
-            .option("mode", "PERMISSIVE")
-            .csv(landing_dir)
-        )
+        rows = reader.schema(extract_schema(source)).options(**CSV_OPTIONS).csv(landing_dir)
         return rows.select(
             *RAW_COLUMNS[source],
             F.col("_metadata.file_path").alias("file_name"),
