@@ -15,9 +15,11 @@ from motormart.plans import build as B
 from motormart.plans import checks as Q
 from motormart.plans import measures as M
 from motormart.plans import reports as R
+from motormart.plans.scheduled import ScheduledBuild
 from motormart.plans.warehouse import RUN_TS, warehouse
 from motormart.sources.schemas import SOURCES
 from motormart.sources.serving import refresh_recent
+from motormart.sources.workspace import new_folder
 
 # Staging -------------------------------------------------------------------------
 
@@ -164,6 +166,10 @@ def sla_breakdown_by_store_region(spark: SparkSession, root: str) -> DataFrame:
     return M.sla_breakdown_by_store_region(w.table("orders_fact"), w.table("dim_store"))
 
 
+def sla_breakdown_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return M.sla_breakdown_by_store(warehouse(spark, root).table("orders_fact"))
+
+
 def sla_breakdown_by_product(spark: SparkSession, root: str) -> DataFrame:
     w = warehouse(spark, root)
     return M.sla_breakdown_by_product(w.order_items_stg(), w.table("orders_fact"))
@@ -198,6 +204,10 @@ def gross_and_lost_revenue_by_date(spark: SparkSession, root: str) -> DataFrame:
     return M.gross_and_lost_revenue_by_date(warehouse(spark, root).table("store_sales_fact"))
 
 
+def revenue_lost_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    return M.revenue_lost_by_customer(warehouse(spark, root).table("orders_fact"))
+
+
 def cancellation_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
     return M.cancellation_rate_by_store(warehouse(spark, root).table("store_sales_fact"))
 
@@ -445,3 +455,11 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 def gold_build(spark: SparkSession, root: str) -> DataFrame:
     """Build, test and publish every model; one manifest row per model."""
     return B.gold_build(warehouse(spark, root))
+
+
+def build_on_new_data(spark: SparkSession, root: str) -> DataFrame:
+    """Three scheduled runs, each over what had landed by then: what each did with every served table."""
+    builds = ScheduledBuild(spark, new_folder(spark, "scheduled"), lambda run_at: warehouse(spark, root, run_at, run_at))
+    for run_at in ("2025-12-15 00:00:00", "2026-02-01 00:00:00", "2026-02-02 00:00:00"):
+        builds.run(run_at)
+    return builds.log().select("run_at", "table_name", "new_files", "action", "served_run")

@@ -73,6 +73,22 @@ def gross_and_lost_revenue_by_date(store_fact: DataFrame) -> DataFrame:
     )
 
 
+def revenue_lost_by_customer(orders_fact: DataFrame) -> DataFrame:
+    """What each customer ordered, lost to cancellation and kept, with the lost share by value.
+
+    Orders whose cancellation flag says neither count as ordered only.
+    """
+    return (
+        orders_fact.groupBy("customer_id")
+        .agg(
+            total(F.sum("gross_order_value")).alias("gross_revenue"),
+            total(F.sum("cancelled_order_value")).alias("lost_revenue"),
+            total(F.sum("net_order_revenue")).alias("net_revenue"),
+        )
+        .withColumn("cancellation_rate", ratio("lost_revenue", "gross_revenue"))
+    )
+
+
 def store_period_revenue(store_fact: DataFrame, store_id: str, start: str, end: str) -> DataFrame:
     """Daily net revenue of one store over an inclusive date range.
 
@@ -167,6 +183,11 @@ def sla_breakdown_by_store_region(orders_fact: DataFrame, dim_store: DataFrame)
     return _sla_counts(matched, ["region"])
 
 
+def sla_breakdown_by_store(orders_fact: DataFrame) -> DataFrame:
+    """SLA rates per store over all its orders."""
+    return _sla_counts(orders_fact, ["store_id"])
+
+
 def sla_breakdown_by_product(items_stg: DataFrame, orders_fact: DataFrame) -> DataFrame:
     """SLA rates per product, each order counted once per product it contains."""
     pairs = items_stg.select("order_id", "product_id").distinct()

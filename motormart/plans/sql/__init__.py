@@ -25,6 +25,7 @@ READS: dict[str, tuple[str, ...]] = {
     "gross_and_lost_revenue_by_date": ("store_sales_fact",),
     "cancellation_rate_by_store": ("store_sales_fact",),
     "order_cancellation_rate_by_customer": ("customer_revenue_fact",),
+    "revenue_lost_by_customer": ("orders_fact",),
     "sla_on_time_rate_by_store": ("orders_fact",),
     "delivery_days_stats_by_store": ("orders_fact",),
     "customer_ltv": ("customer_revenue_fact",),

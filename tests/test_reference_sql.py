@@ -33,6 +33,7 @@ JOBS = {
     "net_revenue_by_product": jobs.net_revenue_by_product,
     "gross_and_lost_revenue_by_date": jobs.gross_and_lost_revenue_by_date,
     "cancellation_rate_by_store": jobs.cancellation_rate_by_store,
+    "revenue_lost_by_customer": jobs.revenue_lost_by_customer,
     "order_cancellation_rate_by_customer": jobs.order_cancellation_rate_by_customer,
     "sla_on_time_rate_by_store": jobs.sla_on_time_rate_by_store,
     "delivery_days_stats_by_store": jobs.delivery_days_stats_by_store,
