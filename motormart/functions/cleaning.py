@@ -60,6 +60,12 @@ def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     return F.when(t.rlike(pattern), t.try_cast(T.DecimalType(precision, scale)))
 
 
+def parse_boolean(c: Column | str) -> Column:
+    """``true`` or ``false`` in any case; anything else is NULL."""
+    t = lower_text(c)
+    return F.when(t.isin("true", "false"), t == "true")
+
+
 def upper_text(c: Column | str) -> Column:
     return F.upper(clean_text(c))
 

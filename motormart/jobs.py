@@ -55,6 +55,11 @@ def silver_stores(spark: SparkSession, root: str) -> DataFrame:
     return warehouse(spark, root).table("silver_stores")
 
 
+def silver_employees(spark: SparkSession, root: str) -> DataFrame:
+    """Employee assignments as last sent."""
+    return warehouse(spark, root).table("silver_employees")
+
+
 # Facts ----------------------------------------------------------------------------
 
 

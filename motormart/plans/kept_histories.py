@@ -35,7 +35,7 @@ class KeptHistory:
 
     def __init__(self, spark: SparkSession, folder: str, source: str) -> None:
         self.spark, self.folder, self.replay = spark, folder.rstrip("/"), REPLAYS[source]
-        self.columns = [SILVER_KEYS[source], *value_columns(source)]
+        self.columns = [*SILVER_KEYS[source], *value_columns(source)]
         landed = self.spark.createDataFrame([], SILVER_SCHEMAS[source]).withColumn("landed_at", F.lit(None).cast("timestamp"))
         self.schema = self.replay(landed).schema
 

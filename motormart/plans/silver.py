@@ -12,11 +12,14 @@ Cleaning (every source): trim all text and turn empty text into NULL. Then:
 * products: ``margin`` a plain fraction with at most four places, so a
   percentage such as ``23.5%`` is NULL; ``processed_at`` as for orders.
 * stores: ``opened_date`` as ``yyyy-MM-dd``.
+* employees: ``salary`` as ``unit_price``, ``effective_from`` and ``effective_to`` as
+  ``yyyy-MM-dd``, ``is_current`` as true or false.
 
 Latest wins per key. Sources with a source timestamp (orders, customers,
 products) keep the greatest ``processed_at`` (NULL lowest), ties to the earlier
-landing, then to the greater remaining row. Lines and stores carry no source
-timestamp, so the latest landing wins, ties to the greater row. Because the rule
+landing, then to the greater remaining row. Lines, stores and employees carry no source
+timestamp, so the latest landing wins, ties to the greater row. An employee has a row for
+each assignment, known by its first day; a missing day counts as a value. Because the rule
 is a total order, applying it to all rows at once equals applying it file by
 file in any batching, which is what the streaming upsert relies on.
 """
@@ -81,6 +84,16 @@ def _cleaners(source: str) -> dict[str, Column]:
             "country": C.clean_text("country"),
             "opened_date": C.parse_date("opened_date"),
         }
+    if source == "employees":
+        return {
+            "employee_id": C.clean_text("employee_id"),
+            "store_id": C.clean_text("store_id"),
+            "role": C.clean_text("role"),
+            "salary": C.parse_decimal("salary", 12, 2),
+            "effective_from": C.parse_date("effective_from"),
+            "effective_to": C.parse_date("effective_to"),
+            "is_current": C.parse_boolean("is_current"),
+        }
     raise ValueError(f"unknown source {source!r}")
 
 
@@ -120,8 +133,7 @@ def ranking(source: str) -> list[Column]:
 
 def value_columns(source: str) -> list[str]:
     """Silver columns other than the key, in output order."""
-    key = SILVER_KEYS[source]
-    return [c for c in SILVER_SCHEMAS[source].fieldNames() if c != key]
+    return [c for c in SILVER_SCHEMAS[source].fieldNames() if c not in SILVER_KEYS[source]]
 
 
 def tie_columns(source: str) -> list[str]:
@@ -137,11 +149,10 @@ def latest(cleaned: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataF
     ``keep`` names further input columns (such as ``landed_at``) to carry after
     the Silver columns; they come last in the payload, so they never decide a tie.
     """
-    key = SILVER_KEYS[source]
     rank = ranking(source)
     ties = tie_columns(source)
     payload = [*ties, "processed_at"] if source in HAS_SOURCE_TIMESTAMP else ties
-    winner = latest_per_key(cleaned, [key], rank, [*payload, *keep])
+    winner = latest_per_key(cleaned, SILVER_KEYS[source], rank, [*payload, *keep])
     return winner.select(*SILVER_SCHEMAS[source].fieldNames(), *keep)
 
 

@@ -71,6 +71,7 @@ READS: dict[str, tuple[str, ...]] = {
 
 NAMES = (
     "silver_orders", "silver_order_items", "silver_customers", "silver_products", "silver_stores",
+    "silver_employees",
     *READS,
 )
 

@@ -65,6 +65,7 @@ class Warehouse:
             "silver_customers": lambda: S.silver(self.raw("customers"), "customers"),
             "silver_products": lambda: S.silver(self.raw("products"), "products"),
             "silver_stores": lambda: S.silver(self.raw("stores"), "stores"),
+            "silver_employees": lambda: S.silver(self.raw("employees"), "employees"),
             "customers_snapshot": lambda: self.history("customers"),
             "products_snapshot": lambda: self.history("products"),
             "stores_snapshot": lambda: self.history("stores"),

@@ -32,9 +32,11 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
         "processed_at",
     ),
     "stores": ("store_id", "store_name", "region", "country", "opened_date"),
+    "employees": ("employee_id", "store_id", "role", "salary", "effective_from", "effective_to", "is_current"),
 }
 
-SOURCES = tuple(RAW_COLUMNS)
+# The build's sources; it takes employees from the typed table.
+SOURCES = ("orders", "order_items", "customers", "products", "stores")
 
 # Landing metadata carried on every Bronze row.
 LANDING_FIELDS = [
@@ -101,12 +103,13 @@ SILVER_SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Business key of each Silver table.
-SILVER_KEYS: dict[str, str] = {
-    "orders": "order_id",
-    "order_items": "order_item_id",
-    "customers": "customer_id",
-    "products": "product_id",
-    "stores": "store_id",
+SILVER_KEYS: dict[str, tuple[str, ...]] = {
+    "orders": ("order_id",),
+    "order_items": ("order_item_id",),
+    "customers": ("customer_id",),
+    "products": ("product_id",),
+    "stores": ("store_id",),
+    "employees": ("employee_id", "effective_from"),
 }
 
 TYPED_SCHEMAS: dict[str, T.StructType] = {
@@ -143,3 +146,6 @@ TYPED_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("attributed_at", T.TimestampType()),
     ]),
 }
+
+# Sent assignments have the columns of the typed table.
+SILVER_SCHEMAS["employees"] = TYPED_SCHEMAS["employees"]

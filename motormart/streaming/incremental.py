@@ -34,7 +34,15 @@ from pyspark.sql import types as T
 from motormart.plans import facts as FX
 from motormart.plans import staging as STG
 from motormart.sources.schemas import TOTAL
-from motormart.streaming.changelog import BATCH, change_stream, current_rows, read_log, write_batch
+from motormart.streaming.changelog import (
+    BATCH,
+    BATCHES_PER_SNAPSHOT,
+    change_stream,
+    current_rows,
+    keep_snapshot,
+    read_log,
+    write_batch,
+)
 from motormart.streaming.silver import log_schema, read_lines_of_orders, read_silver
 
 DEFAULT_FILES_PER_TRIGGER = 500
@@ -91,7 +99,7 @@ def read_orders_fact(
 
     ``keys`` (one column, order_id) limits it to these orders before their latest rows are taken.
     """
-    log = read_log(spark, fact_dir, ORDERS_FACT_LOG)
+    log = read_log(spark, fact_dir, ORDERS_FACT_LOG, before_batch)
     if before_batch is not None:
         log = log.where(F.col(BATCH) < before_batch)
     if keys is not None:
@@ -112,12 +120,15 @@ def read_store_sales_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
 def order_changes(
     spark: SparkSession, orders_dir: str, items_dir: str, max_files_per_trigger: int
 ) -> DataFrame:
-    """Changed order ids and line ids from both Silver logs, stamped with the batch time."""
+    """Changed order ids and line ids from both Silver logs, stamped with the batch time.
+
+    ``batch_id`` is the Silver batch that changed a line, and NULL for orders.
+    """
     headers = change_stream(spark, orders_dir, log_schema("orders"), max_files_per_trigger).select(
-        "order_id", F.lit(None).cast("string").alias("order_item_id")
+        "order_id", F.lit(None).cast("string").alias("order_item_id"), F.lit(None).cast("long").alias(BATCH)
     )
     lines = change_stream(spark, items_dir, log_schema("order_items"), max_files_per_trigger).select(
-        "order_id", "order_item_id"
+        "order_id", "order_item_id", BATCH
     )
     return headers.unionByName(lines).withColumn("batch_ts", F.current_timestamp())
 
@@ -133,10 +144,14 @@ def batch_time(changes: DataFrame) -> Column | None:
 
 def touched_orders(spark: SparkSession, changes: DataFrame, items_dir: str) -> DataFrame:
     """Distinct order ids a batch can affect: changed headers, and changed lines' current
-    and former orders."""
+    and former orders.
+
+    The order fact may be batches behind the lines, so former orders are looked for in
+    the lines as they stood before the earliest of these changes, and in all since.
+    """
     items = changes.where(F.col("order_item_id").isNotNull()).select("order_item_id").distinct()
     former = (
-        read_log(spark, items_dir, log_schema("order_items"))
+        read_log(spark, items_dir, log_schema("order_items"), before=changes.agg(F.min(BATCH)).first()[0])
         .join(items, "order_item_id", "left_semi")
         .select("order_id")
     )
@@ -157,7 +172,7 @@ def merge_orders_batch(
     if loaded_at is None:
         return
     spark = changes.sparkSession
-    keys = touched_orders(spark, changes, items_dir)
+    keys = touched_orders(spark, changes, items_dir).persist()
     orders = read_silver(spark, orders_dir, "orders", keys)
     items = read_lines_of_orders(spark, items_dir, keys)
     fresh = FX.orders_fact(
@@ -179,6 +194,7 @@ def merge_orders_batch(
         .withColumn("loaded_at", loaded_at)
     )
     write_batch(rows.select(*ORDERS_FACT_LOG.fieldNames()), fact_dir, batch_id)
+    keys.unpersist()
 
 
 def keep_orders_fact(
@@ -189,6 +205,7 @@ def keep_orders_fact(
     fact_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
 ) -> None:
     """Merge every Silver order and line change not yet consumed into the order fact."""
     query = (
@@ -203,6 +220,9 @@ def keep_orders_fact(
         .start()
     )
     query.awaitTermination()
+    keep_snapshot(
+        spark, fact_dir, ORDERS_FACT_LOG, lambda log: current_rows(log, ["order_id"], ORDERS_FACT_LOG), batches_per_snapshot
+    )
 
 
 # Store-day fact -----------------------------------------------------------------------
@@ -249,6 +269,7 @@ def keep_store_sales_fact(
     fact_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
 ) -> None:
     """Merge every order fact change not yet consumed into the store-day fact."""
     changes = (
@@ -265,3 +286,6 @@ def keep_store_sales_fact(
         .start()
     )
     query.awaitTermination()
+    keep_snapshot(
+        spark, fact_dir, STORE_SALES_FACT_LOG, lambda log: current_rows(log, ["store_id", "full_date"], STORE_SALES_FACT_LOG), batches_per_snapshot
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from motormart.plans import silver as S
 from motormart.sources.schemas import SILVER_KEYS, SILVER_SCHEMAS, bronze_schema
-from motormart.streaming.changelog import read_log, write_batch
+from motormart.streaming.changelog import BATCHES_PER_SNAPSHOT, keep_snapshot, read_log, write_batch
 
 DEFAULT_FILES_PER_TRIGGER = 500
 
@@ -47,6 +47,7 @@ def upsert_silver(
     silver_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
 ) -> None:
     """Consume the Bronze changes not yet consumed and upsert them into Silver.
 
@@ -67,17 +68,20 @@ def upsert_silver(
         .start()
     )
     query.awaitTermination()
+    keep_snapshot(
+        spark, silver_dir, log_schema(source), lambda log: S.latest(log, source, keep=KEPT), batches_per_snapshot
+    )
 
 
 def read_silver(spark: SparkSession, silver_dir: str, source: str, keys: DataFrame | None = None) -> DataFrame:
     """The Silver table of ``source`` as of the last committed batch.
 
-    ``keys`` (one column, the source's key) limits it to these rows; the log is
+    ``keys`` (the source's key columns) limits it to these rows; the log is
     filtered before its latest rows are taken, so only their versions are shuffled.
     """
     log = read_log(spark, silver_dir, log_schema(source))
     if keys is not None:
-        log = log.join(keys, SILVER_KEYS[source], "left_semi")
+        log = log.join(keys, list(SILVER_KEYS[source]), "left_semi")
     return S.latest(log, source)
 
 
@@ -85,7 +89,7 @@ def read_lines_of_orders(spark: SparkSession, silver_dir: str, orders: DataFrame
     """Silver order lines that now belong to ``orders`` (one column, order_id).
 
     A line can move between orders, so its latest version is looked for among all
-    versions of every line that ever belonged to one of them.
+    logged versions of every line that one of them has had since the last snapshot.
     """
     ever = read_log(spark, silver_dir, log_schema("order_items")).join(orders, "order_id", "left_semi")
     lines = read_silver(spark, silver_dir, "order_items", ever.select("order_item_id").distinct())

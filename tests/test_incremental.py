@@ -41,8 +41,8 @@ class Lake:
         self.batch += 1
         headers, items = self.log("orders", orders), self.log("order_items", lines)
         self.changes = (
-            headers.select("order_id", F.lit(None).cast("string").alias("order_item_id"))
-            .union(items.select("order_id", "order_item_id"))
+            headers.select("order_id", F.lit(None).cast("string").alias("order_item_id"), F.lit(None).cast("long").alias("batch_id"))
+            .union(items.select("order_id", "order_item_id", F.lit(self.batch)))
             .withColumn("batch_ts", F.lit(datetime(2025, 3, 1 + self.batch)))
         )
         self.merge()

@@ -10,7 +10,7 @@ from motormart.plans.sql import NAMES, reference_sql
 from tests.frames import assert_same_rows, rows_of, spark_rows
 
 TABLES = (
-    "raw_orders", "raw_order_items", "raw_customers", "raw_products", "raw_stores",
+    "raw_orders", "raw_order_items", "raw_customers", "raw_products", "raw_stores", "raw_employees",
     "calendar_dates", "employees", "store_targets", "customer_channels",
 )
 
@@ -20,6 +20,7 @@ JOBS = {
     "silver_customers": jobs.silver_customers,
     "silver_products": jobs.silver_products,
     "silver_stores": jobs.silver_stores,
+    "silver_employees": jobs.silver_employees,
     "orders_stg": jobs.orders_stg,
     "order_items_stg": jobs.order_items_stg,
     "orders_fact": jobs.orders_fact,
