@@ -9,6 +9,7 @@ that results are reproducible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motormart.plans import analysis as A
 from motormart.plans import build as B
@@ -16,8 +17,9 @@ from motormart.plans import checks as Q
 from motormart.plans import measures as M
 from motormart.plans import reports as R
 from motormart.plans.scheduled import ScheduledBuild
+from motormart.plans.trial import TrialBuild
 from motormart.plans.warehouse import RUN_TS, warehouse
-from motormart.sources.schemas import SOURCES
+from motormart.sources.schemas import SOURCES, TOTAL
 from motormart.sources.serving import refresh_recent
 from motormart.sources.workspace import new_folder
 
@@ -468,3 +470,10 @@ def build_on_new_data(spark: SparkSession, root: str) -> DataFrame:
     for run_at in ("2025-12-15 00:00:00", "2026-02-01 00:00:00", "2026-02-02 00:00:00"):
         builds.run(run_at)
     return builds.log().select("run_at", "table_name", "new_files", "action", "served_run")
+
+
+def trial_build(spark: SparkSession, root: str) -> DataFrame:
+    """What it would change if returned orders earned nothing, tried beside the live tables."""
+    earned = F.when(F.col("status") == "RETURNED", F.lit(0)).otherwise(F.col("net_order_revenue")).cast(TOTAL)
+    changes = {"orders_fact": lambda orders: orders.withColumn("net_order_revenue", earned)}
+    return TrialBuild(warehouse(spark, root), "returns_trial", changes).report()

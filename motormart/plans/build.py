@@ -21,6 +21,7 @@ DataFrames joined with the small, fixed model graph, never collected.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motormart.plans import checks as Q
-from motormart.plans.warehouse import Warehouse
+from motormart.plans import staging as STG
+from motormart.plans.warehouse import PARTITIONED, Warehouse
+from motormart.sources.namespace import Namespace
 from motormart.sources.sinks import read_table
+from motormart.sources.tables import table_path
 
 # (model, layer, models it reads) in dependency order. Silver tables are the
 # build's sources; the streaming Silver layer keeps them current.
@@ -116,9 +120,9 @@ def _row_counts(w: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def quality_report(w: Warehouse) -> DataFrame:
-    """Run the data tests over a build and keep their report beside its tables; returns it as kept."""
-    report = Q.quality_report(w.model)
+def quality_report(w: Warehouse, only: Collection[str] | None = None) -> DataFrame:
+    """Run the data tests over a build, or those of some tables, and keep their report beside its tables; returns it as kept."""
+    report = Q.quality_report(w.model, only)
     path = f"{w.folder}/_quality_report/run-{uuid.uuid4().hex}"
     report.coalesce(1).write.parquet(path)
     return read_table(w.spark, path, report.schema)
@@ -197,3 +201,16 @@ def read_published(spark: SparkSession, folder: str, model: str) -> DataFrame:
     if row is None or row.location is None:
         raise LookupError(f"{model} has no published table: {row.status if row else 'unknown model'}")
     return spark.read.parquet(row.location)
+
+
+def name_models(w: Warehouse, namespace: Namespace, models: Iterable[str]) -> None:
+    """Name models of a build in a namespace: staging models as views, the others as tables, building those not built yet."""
+    for model in models:
+        if model in w.STAGING:
+            source = STG.READS[model]
+            if source in w.names:
+                w.table(source)
+            path = w.path(source) if source in w.names else table_path(w.root, source)
+            namespace.sink_view(model, STG.columns(model, w.run_ts), path)
+        else:
+            namespace.sink_table(model, w.table(model).schema, w.path(model), PARTITIONED.get(model, ()))

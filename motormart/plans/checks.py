@@ -13,7 +13,7 @@ A missing column makes its rule's failure count NULL instead of raising.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -86,10 +86,15 @@ def unique_table(table: str, df: DataFrame) -> DataFrame:
 # Violation listings ---------------------------------------------------------------
 
 
-def not_null_counts(tables: TableLookup) -> DataFrame:
+def rules_of(rules: Iterable[tuple], only: Collection[str] | None) -> list[tuple]:
+    """The rules of the tables in ``only``, or all; a rule names its table first."""
+    return [rule for rule in rules if only is None or rule[0] in only]
+
+
+def not_null_counts(tables: TableLookup, only: Collection[str] | None = None) -> DataFrame:
     """One row per not-null rule: table_name, column_name, failures; one scan per table."""
     parts = []
-    for table, columns in NOT_NULL_RULES:
+    for table, columns in rules_of(NOT_NULL_RULES, only):
         df = tables(table)
         counts = Q.null_counts(df, [c for c in columns if c in df.columns])
         rules = [
@@ -192,10 +197,14 @@ def _rule(table: str, column: str | None, check: str, failures: DataFrame) -> Da
     )
 
 
-def quality_report(tables: TableLookup) -> DataFrame:
-    """One row per rule: table_name, column_name, check_name, failures, passed."""
-    rules = [not_null_counts(tables).select("table_name", "column_name", F.lit("not_null").alias("check_name"), "failures")]
-    for table, column in UNIQUE_RULES:
+def quality_report(tables: TableLookup, only: Collection[str] | None = None) -> DataFrame:
+    """One row per rule: table_name, column_name, check_name, failures, passed.
+
+    ``only`` limits it to the rules of some tables, of which one must have a not-null rule.
+    """
+    counts = not_null_counts(tables, only)
+    rules = [counts.select("table_name", "column_name", F.lit("not_null").alias("check_name"), "failures")]
+    for table, column in rules_of(UNIQUE_RULES, only):
         df = unique_table(table, tables(table))
         if column in df.columns:
             failures = Q.check_unique(df, [column]).agg(
@@ -204,7 +213,7 @@ def quality_report(tables: TableLookup) -> DataFrame:
         else:
             failures = _missing(df.sparkSession)
         rules.append(_rule(table, column, "unique", failures))
-    for child, column, parent, field in RELATIONSHIP_RULES:
+    for child, column, parent, field in rules_of(RELATIONSHIP_RULES, only):
         c_df, p_df = tables(child), tables(parent)
         if column in c_df.columns and field in p_df.columns:
             failures = Q.check_relationships(c_df, column, p_df, field).agg(
@@ -213,7 +222,7 @@ def quality_report(tables: TableLookup) -> DataFrame:
         else:
             failures = _missing(c_df.sparkSession)
         rules.append(_rule(child, column, "relationships", failures))
-    for table, column, values in ACCEPTED_VALUES_RULES:
+    for table, column, values in rules_of(ACCEPTED_VALUES_RULES, only):
         df = tables(table)
         failures = (
             _count(Q.check_accepted_values(df, column, values)) if column in df.columns
@@ -225,7 +234,7 @@ def quality_report(tables: TableLookup) -> DataFrame:
         "order_revenue_non_negative": negative_orders,
         "non_negative_revenue": negative_store_days,
     }
-    for table, name in TABLE_TESTS:
+    for table, name in rules_of(TABLE_TESTS, only):
         df = tables(table)
         try:
             failures = _count(table_tests[name](df))
