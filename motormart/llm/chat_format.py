@@ -31,6 +31,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def append_total(totals: Column, number: Column) -> Column:
+    """Running totals with one more number added."""
+    return F.concat(totals, F.array(F.element_at(totals, -1) + number))
+
+
 def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     """One row for each conversation: conv_id, formatted and loss_spans.
 
@@ -72,15 +77,26 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
             ),
         )
     )
-    ends = F.aggregate(
-        "pieces",
-        F.array(F.lit(0)),
-        lambda done, p: F.concat(done, F.array(F.element_at(done, -1) + F.length(p["before"]) + F.length(p["text"]))),
+    # Where each piece ends. Adding to an array copies it, so totals run within blocks of about the root of all pieces, then over the blocks.
+    size = F.ceil(F.sqrt(F.size("pieces"))).cast("int")
+    blocks = F.transform(
+        F.sequence(F.lit(1), F.size("pieces"), size),
+        lambda at: F.aggregate(
+            F.slice("pieces", at, size), F.array(F.lit(0)), lambda done, p: append_total(done, F.length(p["before"]) + F.length(p["text"]))
+        ),
+    )
+    starts = F.aggregate("blocks", F.array(F.lit(0)), lambda done, block: append_total(done, F.element_at(block, -1)))
+    ends = F.flatten(
+        F.zip_with(
+            "blocks",
+            F.slice("starts", 1, F.size("blocks")),
+            lambda block, start: F.transform(F.slice(block, 2, F.size(block)), lambda end: start + end),
+        )
     )
     spans = F.filter(
         F.zip_with(
             "pieces",
-            F.slice("ends", 2, F.size("pieces")),
+            "ends",
             lambda p, end: F.struct((end - F.length(p["text"]) + 1).alias("start"), F.length(p["text"]).alias("length"), p["learn"].alias("learn")),
         ),
         lambda s: s["learn"],
@@ -89,6 +105,8 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
         rows.withColumn("begins", begins)
         .withColumn("merged", merged)
         .withColumn("pieces", pieces)
+        .withColumn("blocks", blocks)
+        .withColumn("starts", starts)
         .withColumn("ends", ends)
         .select(
             "conv_id",
@@ -110,5 +128,26 @@ def parse_conversations(formatted: DataFrame) -> DataFrame:
             ),
         )
     )
-    learned = F.transform("loss_spans", lambda s: unescape(F.substring(F.col("formatted"), s["start"], s["length"])))
+    # Finding a position reads the text up to there, so spans are looked up in the stretch that holds about a root of them.
+    count = F.greatest(F.size("loss_spans"), F.lit(1))
+    size = F.ceil(F.sqrt(count)).cast("int")
+    groups = F.transform(F.sequence(F.lit(1), count, size), lambda at: F.slice("loss_spans", at, size))
+    stretches = F.transform(
+        groups,
+        lambda spans: F.struct(
+            spans.alias("spans"),
+            F.get(spans, F.lit(0))["start"].alias("start"),
+            F.substring(
+                F.col("formatted"),
+                F.get(spans, F.lit(0))["start"],
+                F.get(spans, F.size(spans) - 1)["start"] + F.get(spans, F.size(spans) - 1)["length"] - F.get(spans, F.lit(0))["start"],
+            ).alias("text"),
+        ),
+    )
+    learned = F.transform(
+        stretches,
+        lambda part: F.array_join(
+            F.transform(part["spans"], lambda s: unescape(F.substring(part["text"], s["start"] - part["start"] + 1, s["length"]))), ""
+        ),
+    )
     return formatted.select("conv_id", turns.alias("turns"), F.array_join(learned, "").alias("learned"), F.length("formatted").alias("formatted_chars"))

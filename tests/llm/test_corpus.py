@@ -207,6 +207,19 @@ def test_conversations_are_read_back_as_written(spark):
     assert formatted.where("conv_id = 1").first().formatted.count("\n</turn>\n") == 2
 
 
+def test_loss_spans_of_long_conversations(spark):
+    # Made-up turns of many lengths, some of them empty; a conversation for each number of rows around a square.
+    sizes = (1, 2, 3, 4, 5, 8, 9, 10, 3000)
+    turns = [(n, i, ("user", "assistant", "assistant")[i % 3], "é<next>" * (i * 7 % 5) + str(i)) for n in sizes for i in range(n)]
+    formatted = format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    for r in formatted.collect():
+        found = [r.formatted[s.start - 1 : s.start - 1 + s.length] for s in r.loss_spans]
+        assert found == [text.replace("<", "\\<") for n, _, role, text in turns if n == r.conv_id and role == "assistant"]
+    for r in parse_conversations(formatted).collect():
+        assert [tuple(t) for t in r.turns] == [(role, text) for n, _, role, text in turns if n == r.conv_id]
+        assert r.learned == "".join(text for n, _, role, text in turns if n == r.conv_id and role == "assistant")
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, made_up_text(i, 1 + i % 40), ("a", "b", None)[i % 3]) for i in range(600)]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
