@@ -1,8 +1,9 @@
 """Every change of a Silver order, handed on once, at a cost that follows the changes.
 
 Bronze order events stream through a state store that holds the Silver row of each
-order: one keyed lookup tells whether an event replaces it, however long the
-history is. What is replaced becomes a row of the change feed, written by Spark's file
+order: a keyed lookup tells whether an event replaces it, without a look at the
+history. Handing one order's state to Python costs far more than comparing its events, so
+orders share state in small groups by a hash of their id. What is replaced becomes a row of the change feed, written by Spark's file
 sink. Its commit log counts each micro-batch once, so a replayed batch hands
 nothing on twice, and readers that stream the feed go on where they stopped.
 
@@ -51,9 +52,13 @@ STATE_STORE = {
 NONE = -(1 << 63)
 DEFAULT_FILES_PER_TRIGGER = 500
 
+# Groups that orders are dealt to; a changed order rewrites its group's state, about 100 bytes for each order in it.
+# A checkpoint holds for one number of groups.
+GROUPS = 1 << 16
+
 SILVER_TYPES = {f.name: f.dataType for f in SILVER_SCHEMAS["orders"].fields}
 TIES = S.tie_columns("orders")
-# An order's row as a tuple without NULLs that compares as the latest-wins rule does.
+# An order's row as a list without NULLs that compares as the latest-wins rule does.
 RANKED = ["processed_at", "landed_at", *TIES]
 
 
@@ -77,13 +82,9 @@ NAMES = [field.split()[0] for field in CHANGES.split(", ")]
 STATUS, CANCELLED = RANKED.index("status"), RANKED.index("cancelled_flag")
 
 
-def _changes_of_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare an order's new events with its row, step by step."""
-    best: dict[int, tuple] = {}
-    for frame in frames:
-        for row in map(json.loads, frame["event"]):
-            best[-row[1]] = max(best.get(-row[1], row), row)
-    step, revision, had_row, before, current = json.loads(state.get[0]) if state.exists else (NONE, 0, False, "", [])
+def _changes_of_order(order_id: str, best: dict[int, list], held: str | None) -> tuple[list[str], str | None]:
+    """Compare an order's best new row of each step with the row it has; returns its changes and what to hold from now on."""
+    step, revision, had_row, before, current = json.loads(held) if held else (NONE, 0, False, "", [])
     changes = []
     for landed, row in sorted(best.items()):
         if current and row <= current:
@@ -93,20 +94,36 @@ def _changes_of_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupSt
         else:
             step, revision, had_row, before = landed, 0, bool(current), current[STATUS] if current else ""
         current = row
-        values = key[0], step, "update" if had_row else "insert", before, row[STATUS], row[CANCELLED], row[0], revision
+        values = order_id, step, "update" if had_row else "insert", before, row[STATUS], row[CANCELLED], row[0], revision
         changes.append(json.dumps(dict(zip(NAMES, values, strict=True))))
+    return changes, json.dumps((step, revision, had_row, before, current)) if changes else held
+
+
+def _changes_of_group(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The changes that new events bring to the orders of a group."""
+    best: dict[str, dict[int, list]] = {}
+    for frame in frames:
+        for order_id, *row in map(json.loads, frame["event"]):
+            steps = best.setdefault(order_id, {})
+            steps[-row[1]] = max(steps.get(-row[1], row), row)
+    held = json.loads(state.get[0]) if state.exists else {}
+    changes = []
+    for order_id, steps in best.items():
+        found, held[order_id] = _changes_of_order(order_id, steps, held.get(order_id))
+        changes += found
     if changes:
-        state.update((json.dumps((step, revision, had_row, before, current)),))
+        state.update((json.dumps(held),))
         yield pd.DataFrame({"change": changes})
 
 
 def order_changes(bronze: DataFrame) -> DataFrame:
     """The change feed of a stream of Bronze order events."""
-    event = F.concat(F.lit("["), F.concat_ws(",", *[_json(c) for c in RANKED]), F.lit("]"))
-    rows = S.clean(bronze, "orders").select("order_id", event.alias("event"))
-    found = rows.groupBy("order_id").applyInPandasWithState(_changes_of_order, "change string", STATE, "append", GroupStateTimeout.NoTimeout)
+    event = F.concat(F.lit("["), F.concat_ws(",", *[_json(c) for c in ["order_id", *RANKED]]), F.lit("]"))
+    group = F.pmod(F.xxhash64("order_id"), F.lit(GROUPS)).alias("group")
+    rows = S.clean(bronze, "orders").select(group, event.alias("event"))
+    found = rows.groupBy("group").applyInPandasWithState(_changes_of_group, "change string", STATE, "append", GroupStateTimeout.NoTimeout)
     return found.select(F.inline(F.array(F.from_json("change", CHANGES)))).select(
-        "order_id",
+        F.nullif("order_id", F.lit("")).alias("order_id"),
         F.timestamp_micros("step").alias("changed_at"),
         "change",
         F.nullif("before", F.lit("")).alias("previous_status"),

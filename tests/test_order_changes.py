@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 
 from motormart.sources.schemas import bronze_schema
+from motormart.streaming import order_changes
 from motormart.streaming.order_changes import finish, keep_order_changes, read_order_changes
 
 
@@ -114,3 +115,13 @@ def test_scheduled_runs_take_new_files_until_stopped(feed):
     # A later run goes on from the same checkpoint.
     feed.run()
     assert feed.written() == len(EXPECTED)
+
+
+def test_orders_share_state_in_groups(feed, monkeypatch):
+    monkeypatch.setattr(order_changes, "GROUPS", 1)
+    for step in STEPS:
+        feed.land([*step, event(" ", 1, 5, "created")])
+        query = feed.run()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert feed.rows() == [(None, 1, "insert", None, "CREATED", 0, 5), *EXPECTED]
+    assert feed.written() == len(EXPECTED) + 1
