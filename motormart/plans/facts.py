@@ -9,14 +9,14 @@
   fact. ``orders_fact`` is unique per ``order_id``, so its distinct order count is
   a plain count and needs no second shuffle.
 * ``product_sales_fact`` aggregates order lines (joining order totals to lines
-  would multiply revenue). Distinct orders per product-day are counted by first
-  grouping lines per (order, product, date); that grouping is satisfied by the
-  join's ``order_id`` partitioning, so it is computed without another shuffle.
+  would multiply revenue). Distinct orders per product-day are counted by the first
+  line of each product in an order. Lines are already partitioned by ``order_id`` for
+  the join, so they only need sorting, and no task keeps a group for nearly each line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motormart.functions.columns import (
@@ -116,20 +116,16 @@ def product_sales_fact(items_stg: DataFrame, orders_stg: DataFrame, run_ts: str)
         orders_stg.select("order_id", "date_id", "cancelled_flag"), "order_id", "inner"
     )
     rev = F.col("line_revenue")
-    per_order = lines.groupBy("order_id", "product_id", "date_id").agg(
-        F.sum("quantity").alias("units"),
-        F.sum(net_part(rev, "cancelled_flag")).alias("net"),
-        F.sum(rev).alias("gross"),
-        F.sum(cancelled_part(rev, "cancelled_flag")).alias("cancelled"),
-    )
+    in_order = Window.partitionBy("order_id", "product_id").orderBy("order_id")
     return (
-        per_order.groupBy("product_id", "date_id")
+        lines.withColumn("line", F.row_number().over(in_order))
+        .groupBy("product_id", "date_id")
         .agg(
-            F.sum("units").cast("bigint").alias("units_sold"),
-            total(F.sum("net")).alias("net_revenue"),
-            total(F.sum("gross")).alias("gross_revenue"),
-            total(F.sum("cancelled")).alias("cancelled_revenue"),
-            F.count(F.lit(1)).alias("order_count"),
+            F.sum("quantity").cast("bigint").alias("units_sold"),
+            total(F.sum(net_part(rev, "cancelled_flag"))).alias("net_revenue"),
+            total(F.sum(rev)).alias("gross_revenue"),
+            total(F.sum(cancelled_part(rev, "cancelled_flag"))).alias("cancelled_revenue"),
+            F.count_if(F.col("line") == 1).alias("order_count"),
         )
         .select(
             "product_id", "date_id", "units_sold", "net_revenue", "gross_revenue",
