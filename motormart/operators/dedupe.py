@@ -5,9 +5,11 @@ ranking columns and whose trailing fields are the payload. Spark compares
 structs field by field with NULL lowest, so the struct maximum is exactly the
 "greatest ranking value, NULL lowest, ties to the greater remaining row" rule.
 
-Unlike ``row_number()`` over a window, an aggregate is combined map-side before
-the shuffle: a key that holds a third of all rows still sends one partial
-winner per input partition, never the whole group to one task.
+Spark aggregates such structs by sorting. Rows are dealt out by key first, so they
+are sorted once, in tasks as large as a shuffle partition. Combining them before the
+shuffle as well would sort every input split whole, which for a large file takes
+gigabytes in one task, and merges little: versions of a key mostly land in other files.
+However many rows a key has, a task keeps only its winner besides the sort, which can spill.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motormart.operators.dealing import deal_out
+
 
 def earliest_first(c: Column | str) -> Column:
     """Ranking term that prefers the earlier timestamp (negated epoch microseconds)."""
@@ -29,14 +33,16 @@ def latest_per_key(
     keys: Sequence[str],
     rank_by: Sequence[Column],
     columns: Sequence[str],
+    rows: int | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``rank_by`` values, NULL lowest,
     ties broken by the greater ``columns`` in order, NULL lowest.
 
-    Returns ``keys`` followed by ``columns``.
+    Returns ``keys`` followed by ``columns``. ``rows``, the number of rows in ``df`` if known,
+    bounds what a task sorts.
     """
     rank_fields = [r.alias(f"_rank{i}") for i, r in enumerate(rank_by)]
-    winner = F.max(F.struct(*rank_fields, *[F.col(c) for c in columns])).alias("_winner")
-    return df.groupBy(*keys).agg(winner).select(
+    ranked = df.select(*keys, F.struct(*rank_fields, *[F.col(c) for c in columns]).alias("_row"))
+    return deal_out(ranked, keys, rows).groupBy(*keys).agg(F.max("_row").alias("_winner")).select(
         *keys, *[F.col(f"_winner.{c}").alias(c) for c in columns]
     )

@@ -141,21 +141,22 @@ def tie_columns(source: str) -> list[str]:
     return [c for c in value_columns(source) if c != "processed_at"]
 
 
-def latest(cleaned: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def latest(cleaned: DataFrame, source: str, keep: tuple[str, ...] = (), rows: int | None = None) -> DataFrame:
     """Latest-wins rows of cleaned input, one per key, in Silver column order.
 
     Ranking columns that are also output columns (``processed_at``) are carried
     in the ranking prefix, so the payload only holds the tie-break columns.
     ``keep`` names further input columns (such as ``landed_at``) to carry after
     the Silver columns; they come last in the payload, so they never decide a tie.
+    ``rows`` is the number of input rows, if known.
     """
     rank = ranking(source)
     ties = tie_columns(source)
     payload = [*ties, "processed_at"] if source in HAS_SOURCE_TIMESTAMP else ties
-    winner = latest_per_key(cleaned, SILVER_KEYS[source], rank, [*payload, *keep])
+    winner = latest_per_key(cleaned, SILVER_KEYS[source], rank, [*payload, *keep], rows)
     return winner.select(*SILVER_SCHEMAS[source].fieldNames(), *keep)
 
 
 def silver(bronze: DataFrame, source: str) -> DataFrame:
     """Silver table of a source from its landed rows: clean, then latest per key."""
-    return latest(clean(bronze, source), source)
+    return latest(clean(bronze, source), source, rows=bronze.count())

@@ -8,9 +8,8 @@ nothing, and no batch rewrites rows it did not touch. That is the upsert Spark
 can make exactly-once on plain Parquet, without a transactional table format.
 
 Readers see the table as of now through a view that keeps, per key, the winning
-row of the log (see ``motormart.operators.dedupe``). The winner is an aggregate
-that combines map-side, so the view costs one scan of the log and a shuffle of
-one partial winner per key and input partition, however hot a key is.
+row of the log (see ``motormart.operators.dedupe``). The view costs one scan of
+the log, a shuffle and a sort of its rows.
 
 So that this scan doesn't grow with every batch ever written, ``keep_snapshot``
 writes the winners to a snapshot once enough batches have come since the last one,

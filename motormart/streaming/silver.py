@@ -34,9 +34,10 @@ def log_schema(source: str) -> T.StructType:
 
 def upsert_batch(batch: DataFrame, batch_id: int, source: str, silver_dir: str) -> None:
     """Clean one micro-batch of Bronze rows and log its latest row per key."""
-    if batch.isEmpty():
+    rows = batch.count()
+    if not rows:
         return
-    winners = S.latest(S.clean(batch, source), source, keep=KEPT)
+    winners = S.latest(S.clean(batch, source), source, keep=KEPT, rows=rows)
     write_batch(winners, silver_dir, batch_id)
 
 
