@@ -10,8 +10,9 @@
   a plain count and needs no second shuffle.
 * ``product_sales_fact`` aggregates order lines (joining order totals to lines
   would multiply revenue). Distinct orders per product-day are counted by the first
-  line of each product in an order. Lines are already partitioned by ``order_id`` for
-  the join, so they only need sorting, and no task keeps a group for nearly each line.
+  line of each product in an order, where a line's rank in its order equals its number.
+  Lines are numbered before the join, which needs them dealt out and sorted by
+  ``order_id`` too: they are sorted once, and no task keeps a group for nearly each line.
 """
 
 from __future__ import annotations
@@ -112,20 +113,21 @@ def product_sales_fact(items_stg: DataFrame, orders_stg: DataFrame, run_ts: str)
     No calendar join: dates outside the calendar and NULL dates stay.
     Units include cancelled orders; net and cancelled revenue follow the flag.
     """
-    lines = items_stg.join(
-        orders_stg.select("order_id", "date_id", "cancelled_flag"), "order_id", "inner"
+    in_order = Window.partitionBy("order_id").orderBy("product_id")
+    first = F.rank().over(in_order) == F.row_number().over(in_order)
+    lines = items_stg.where(F.col("order_id").isNotNull()).select(
+        "order_id", "product_id", "quantity", "line_revenue", first.alias("first_of_product")
     )
     rev = F.col("line_revenue")
-    in_order = Window.partitionBy("order_id", "product_id").orderBy("order_id")
     return (
-        lines.withColumn("line", F.row_number().over(in_order))
+        lines.join(orders_stg.select("order_id", "date_id", "cancelled_flag"), "order_id", "inner")
         .groupBy("product_id", "date_id")
         .agg(
             F.sum("quantity").cast("bigint").alias("units_sold"),
             total(F.sum(net_part(rev, "cancelled_flag"))).alias("net_revenue"),
             total(F.sum(rev)).alias("gross_revenue"),
             total(F.sum(cancelled_part(rev, "cancelled_flag"))).alias("cancelled_revenue"),
-            F.count_if(F.col("line") == 1).alias("order_count"),
+            F.count_if("first_of_product").alias("order_count"),
         )
         .select(
             "product_id", "date_id", "units_sold", "net_revenue", "gross_revenue",

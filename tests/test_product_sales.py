@@ -23,3 +23,12 @@ def test_orders_are_counted_once_and_not_grouped(spark, capsys):
     fact.explain("formatted")
     keys = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Keys")]
     assert keys and not any("order_id" in line for line in keys)
+
+
+def test_lines_are_sorted_once(spark, capsys):
+    orders = spark.createDataFrame(ORDERS, "order_id string, date_id string, cancelled_flag int")
+    lines = spark.createDataFrame([(*line, v and Decimal(v)) for *line, v in LINES], "order_id string, product_id string, quantity int, line_revenue decimal(23,2)")
+    product_sales_fact(lines.hint("merge"), orders, "2026-01-01 00:00:00").explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "- Sort [" in line]
+    # One of the lines and one of the orders they are joined to.
+    assert len(sorts) == 2
