@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from motormart.sources.schemas import RAW_COLUMNS, bronze_schema, extract_schema
 
 DEFAULT_FILES_PER_TRIGGER = 500
+COMPRESSION = "zstd"
 
 #: How extracts are written: quotes are doubled, and an empty field is NULL while a quoted empty one is not.
 CSV_OPTIONS = {
@@ -98,6 +99,7 @@ def ingest_bronze(
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", bronze_dir)
+        .option("compression", COMPRESSION)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

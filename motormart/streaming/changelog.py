@@ -34,6 +34,8 @@ from motormart.sources.sinks import read_if_written
 BATCH = "batch_id"
 BATCHES_PER_SNAPSHOT = 50
 TAKEN = "through long, name string"
+# Logs are written once and read by every later batch, so they are worth the closer packing.
+COMPRESSION = "zstd"
 
 
 def with_batch(schema: T.StructType) -> T.StructType:
@@ -43,7 +45,7 @@ def with_batch(schema: T.StructType) -> T.StructType:
 
 def write_batch(changes: DataFrame, table_dir: str, batch_id: int) -> None:
     """Replace the folder of micro-batch ``batch_id`` with ``changes``."""
-    changes.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{BATCH}={batch_id}")
+    changes.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{table_dir.rstrip('/')}/{BATCH}={batch_id}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
@@ -90,7 +92,7 @@ def keep_snapshot(
         return
     name = f"through-{new.last}-{uuid.uuid4().hex[:12]}"
     rows = latest(read_log(spark, table_dir, schema)).withColumn(BATCH, F.lit(new.last).cast("long"))
-    rows.write.parquet(f"{table_dir}/_snapshots/{name}")
+    rows.write.option("compression", COMPRESSION).parquet(f"{table_dir}/_snapshots/{name}")
     spark.createDataFrame([(new.last, name)], TAKEN).coalesce(1).write.mode("append").parquet(f"{table_dir}/_snapshots/taken")
 
 

@@ -8,8 +8,8 @@ Order fact. The stream reads the Silver order and order-line logs. The orders
 touched by a batch are the orders whose header changed, the orders its changed
 lines now belong to, and every order those lines belonged to before (a line
 can move), so a line landing before or after its order is handled either way.
-The Silver logs are filtered to the touched orders before their latest rows are
-taken, so a batch shuffles what it touches and not all history. Each touched
+Where a batch touches few orders, the Silver logs are filtered to them before their latest
+rows are taken, so that it shuffles what it touches and not all history. Each touched
 order is recomputed with the same plan as the full build (``motormart.plans.facts``); an order that no longer
 qualifies (no lines, a date outside the calendar) is logged as deleted. Each
 row records the store and day it had before the batch, so the store-day fact
@@ -47,6 +47,9 @@ from motormart.streaming.silver import log_schema, read_lines_of_orders, read_si
 
 DEFAULT_FILES_PER_TRIGGER = 500
 
+# So many order ids are still sent to every task rather than shuffled.
+FEW_ORDERS = 100_000
+
 ORDERS_FACT_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("date_id", T.StringType()),
@@ -149,12 +152,13 @@ def touched_orders(spark: SparkSession, changes: DataFrame, items_dir: str) -> D
     The order fact may be batches behind the lines, so former orders are looked for in
     the lines as they stood before the earliest of these changes, and in all since.
     """
-    items = changes.where(F.col("order_item_id").isNotNull()).select("order_item_id").distinct()
-    former = (
-        read_log(spark, items_dir, log_schema("order_items"), before=changes.agg(F.min(BATCH)).first()[0])
-        .join(items, "order_item_id", "left_semi")
-        .select("order_id")
-    )
+    items = changes.where(F.col("order_item_id").isNotNull()).select("order_item_id")
+    changed = changes.agg(F.min(BATCH).alias("since"), F.max(BATCH).alias("until")).first()
+    log = read_log(spark, items_dir, log_schema("order_items"), before=changed.since)
+    if changed.since == changed.until:
+        # A batch logs a line once, so that row is among the changes already.
+        log = log.where(F.col(BATCH) != changed.until)
+    former = log.join(items, "order_item_id", "left_semi").select("order_id")
     ids = changes.select("order_id").unionByName(former).where(F.col("order_id").isNotNull())
     return ids.distinct()
 
@@ -174,7 +178,7 @@ def merge_orders_batch(
     spark = changes.sparkSession
     keys = touched_orders(spark, changes, items_dir).persist()
     orders = read_silver(spark, orders_dir, "orders", keys)
-    items = read_lines_of_orders(spark, items_dir, keys)
+    items = read_lines_of_orders(spark, items_dir, keys, few=keys.count() <= FEW_ORDERS)
     fresh = FX.orders_fact(
         STG.orders_stg(orders), STG.order_items_stg(items), STG.dates_stg(calendar), "1970-01-01"
     ).drop("loaded_at")

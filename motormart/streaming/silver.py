@@ -86,12 +86,17 @@ def read_silver(spark: SparkSession, silver_dir: str, source: str, keys: DataFra
     return S.latest(log, source)
 
 
-def read_lines_of_orders(spark: SparkSession, silver_dir: str, orders: DataFrame) -> DataFrame:
+def read_lines_of_orders(spark: SparkSession, silver_dir: str, orders: DataFrame, few: bool = True) -> DataFrame:
     """Silver order lines that now belong to ``orders`` (one column, order_id).
 
     A line can move between orders, so its latest version is looked for among all
     logged versions of every line that one of them has had since the last snapshot.
+    Unless the orders are ``few``, finding those lines would shuffle the whole log once more
+    than taking the latest version of every line does.
     """
-    ever = read_log(spark, silver_dir, log_schema("order_items")).join(orders, "order_id", "left_semi")
-    lines = read_silver(spark, silver_dir, "order_items", ever.select("order_item_id").distinct())
+    lines_ever = None
+    if few:
+        ever = read_log(spark, silver_dir, log_schema("order_items")).join(orders, "order_id", "left_semi")
+        lines_ever = ever.select("order_item_id").distinct()
+    lines = read_silver(spark, silver_dir, "order_items", lines_ever)
     return lines.join(orders, "order_id", "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from motormart.sources.schemas import TYPED_SCHEMAS
 from motormart.streaming import incremental as I
 from motormart.streaming.changelog import write_batch
-from motormart.streaming.silver import log_schema, read_silver
+from motormart.streaming.silver import log_schema, read_lines_of_orders, read_silver
 
 FIRST, SECOND = date(2025, 1, 1), date(2025, 1, 2)
 
@@ -112,3 +112,20 @@ def test_the_log_is_filtered_before_latest_rows_are_taken(lake, spark):
     keys = spark.createDataFrame([("A",)], "order_id string")
     plan = read_silver(spark, lake.path("orders"), "orders", keys)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Aggregate.*Join LeftSemi", plan, re.DOTALL)
+
+
+def test_many_orders_get_the_same_rows_as_few(lake, monkeypatch):
+    monkeypatch.setattr(I, "FEW_ORDERS", 0)
+    lake.change([order("A", SECOND)], [line("2", "B", 5)])
+    lake.change(lines=[line("2", "C", 5)])
+    assert lake.orders() == {"A": (SECOND, 10), "B": (FIRST, 1), "C": (SECOND, 12)}
+    assert lake.days() == {("S1", FIRST): (1, 1), ("S1", SECOND): (2, 22)}
+
+
+def test_the_lines_of_many_orders_are_not_looked_up_first(lake, spark):
+    keys = spark.createDataFrame([("A",)], "order_id string")
+    joins = [
+        read_lines_of_orders(spark, lake.path("order_items"), keys, few)._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi")
+        for few in (True, False)
+    ]
+    assert joins == [3, 1]
