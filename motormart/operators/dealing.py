@@ -8,12 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # About 0.3 GB while sorted, for rows as wide as an order.
 ROWS_PER_TASK = 1_000_000
 
 
+def make_room(spark: SparkSession, rows: int) -> None:
+    """Let the session's groupings and joins of a table of ``rows`` rows have ``ROWS_PER_TASK`` in a task.
+
+    Spark shuffles them into as many partitions as the session sets, whatever the size of the
+    table. The setting is raised if that is too few, and never lowered.
+    """
+    needed = -(-rows // ROWS_PER_TASK)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", needed)
+
+
 def deal_out(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
     """``df`` with the rows of each key in one partition.
 

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motormart.functions import cleaning as C
+from motormart.operators.dealing import make_room
 from motormart.operators.dedupe import earliest_first, latest_per_key
 from motormart.sources.schemas import SILVER_KEYS, SILVER_SCHEMAS
 
@@ -158,5 +159,10 @@ def latest(cleaned: DataFrame, source: str, keep: tuple[str, ...] = (), rows: in
 
 
 def silver(bronze: DataFrame, source: str) -> DataFrame:
-    """Silver table of a source from its landed rows: clean, then latest per key."""
-    return latest(clean(bronze, source), source, rows=bronze.count())
+    """Silver table of a source from its landed rows: clean, then latest per key.
+
+    Facts and tests group and join about as many rows later, so the session makes room for them.
+    """
+    rows = bronze.count()
+    make_room(bronze.sparkSession, rows)
+    return latest(clean(bronze, source), source, rows=rows)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from motormart.operators.dealing import ROWS_PER_TASK, deal_out
+from motormart.operators.dealing import ROWS_PER_TASK, deal_out, make_room
 from motormart.operators.dedupe import latest_per_key
+from motormart.plans import silver as S
+from motormart.sources.schemas import bronze_schema
 
 
 def test_large_tables_get_more_partitions(spark):
@@ -25,3 +27,18 @@ def test_latest_rows_are_sorted_only_after_they_are_dealt_out(spark, capsys):
     dealt = next(i for i, line in enumerate(plan) if "Exchange" in line)
     assert "Sort" in "".join(plan[:dealt]) and "Sort" not in "".join(plan[dealt:])
     assert sorted(latest.collect(), key=str) == [("a", "y"), (None, "z")]
+
+
+def test_groupings_after_a_large_table_get_more_partitions(spark, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    usual = int(spark.conf.get(setting))
+    try:
+        make_room(spark, usual * ROWS_PER_TASK)
+        assert int(spark.conf.get(setting)) == usual
+        # Tasks of one row stand for a large table.
+        monkeypatch.setattr("motormart.operators.dealing.ROWS_PER_TASK", 1)
+        stores = [(f"S{i}", None, None, None, None, "stores.csv", None) for i in range(usual + 3)]
+        S.silver(spark.createDataFrame(stores, bronze_schema("stores")), "stores")
+        assert int(spark.conf.get(setting)) == usual + 3
+    finally:
+        spark.conf.set(setting, usual)
