@@ -177,6 +177,15 @@ def test_quality_checks(spark):
     assert sorted(r.order_id for r in bad.collect()) == ["o3", "o3"]
 
 
+def test_parent_keys_are_not_grouped(spark):
+    child = spark.createDataFrame([("A",), ("A",), ("B",), (None,)], "order_id string")
+    parent = spark.createDataFrame([("B",), ("B",), (None,)], "order_id string")
+    orphans = Q.check_relationships(child, "order_id", parent, "order_id")
+    assert [tuple(r) for r in orphans.collect()] == [("A", 2)]
+    # Only child values are counted; a group for each parent key would take memory for nothing.
+    assert orphans._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
 # Type 2 histories ------------------------------------------------------------------
 
 # key, updated_at, name, run (arrival instant)
