@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from motormart.operators.dealing import make_room
 from motormart.plans import facts as FX
 from motormart.plans import staging as STG
 from motormart.sources.schemas import TOTAL
@@ -178,7 +179,10 @@ def merge_orders_batch(
     spark = changes.sparkSession
     keys = touched_orders(spark, changes, items_dir).persist()
     orders = read_silver(spark, orders_dir, "orders", keys)
-    items = read_lines_of_orders(spark, items_dir, keys, few=keys.count() <= FEW_ORDERS)
+    few = keys.count() <= FEW_ORDERS
+    if not few:
+        make_room(spark, read_log(spark, items_dir, log_schema("order_items")).count())
+    items = read_lines_of_orders(spark, items_dir, keys, few)
     fresh = FX.orders_fact(
         STG.orders_stg(orders), STG.order_items_stg(items), STG.dates_stg(calendar), "1970-01-01"
     ).drop("loaded_at")

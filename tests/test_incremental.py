@@ -116,10 +116,14 @@ def test_the_log_is_filtered_before_latest_rows_are_taken(lake, spark):
 
 def test_many_orders_get_the_same_rows_as_few(lake, monkeypatch):
     monkeypatch.setattr(I, "FEW_ORDERS", 0)
+    made_room_for = []
+    monkeypatch.setattr(I, "make_room", lambda spark, rows: made_room_for.append(rows))
     lake.change([order("A", SECOND)], [line("2", "B", 5)])
     lake.change(lines=[line("2", "C", 5)])
     assert lake.orders() == {"A": (SECOND, 10), "B": (FIRST, 1), "C": (SECOND, 12)}
     assert lake.days() == {("S1", FIRST): (1, 1), ("S1", SECOND): (2, 22)}
+    # Every logged line: four at first, then one in each batch.
+    assert made_room_for == [5, 6]
 
 
 def test_the_lines_of_many_orders_are_not_looked_up_first(lake, spark):
