@@ -416,7 +416,7 @@ def refresh_recent_serving(spark: SparkSession, root: str) -> DataFrame:
     before then), then refreshed from the current build.
     """
     previous = warehouse(spark, root, run_ts="2025-12-15 00:00:00", landed_before="2025-12-15 00:00:00")
-    current = warehouse(spark, root, run_ts=RUN_TS)
+    current = warehouse(spark, root, run_ts=RUN_TS, earlier=previous)
     return refresh_recent(
         spark,
         previous.table("store_sales_fact"),

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from motormart import jobs
 from motormart.plans import silver as S
 from motormart.plans.warehouse import BEHIND, Warehouse
 from motormart.sources.schemas import TYPED_SCHEMAS, bronze_schema
@@ -66,3 +67,12 @@ def test_later_builds_equal_builds_from_scratch(spark, root, monkeypatch):
     for name in BEHIND:
         assert_same_rows(spark_rows(third.table(name)), expected[THIRD, name])
         assert third.table(name).columns == whole[THIRD].table(name).columns
+
+
+def test_a_refreshed_copy_comes_from_one_pass_over_old_files(spark, root, monkeypatch):
+    read = []
+    whole = S.silver
+    monkeypatch.setattr(S, "silver", lambda bronze, source: read.append(source) or whole(bronze, source))
+    copy = jobs.refresh_recent_serving(spark, root)
+    assert sorted(read) == ["order_items", "orders"]
+    assert copy.agg({"order_count": "sum"}).first()[0] == 4
